@@ -126,4 +126,4 @@ def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_orders"),
         F.count("rating").alias("n_rated"),
         F.avg("rating").cast("double").alias("avg_rating"),
-        (F.count(F.when(F.col("rating") == 5, 1)) / F.count("rating")).cast("double").alias("share_5"))
+        F.try_divide(F.count(F.when(F.col("rating") == 5, 1)), F.count("rating")).cast("double").alias("share_5"))

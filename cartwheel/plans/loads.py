@@ -13,7 +13,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -21,7 +21,6 @@ from cartwheel.operators.feedback import assign_loads, load_schedule, stage_feed
 from cartwheel.operators.orders import after_watermark, stage_order_lines, standardize_status, valid_orders
 from cartwheel.operators.products import stage_products
 from cartwheel.schemas import STAGED_FEEDBACK, STAGED_ORDERS, STAGED_PRODUCT
-from cartwheel.session import cut_lineage
 from cartwheel.sinks.partitions import replace_partitions
 from cartwheel.sinks.state import commit_watermark
 from cartwheel.sources.catalogue import fetch_failures
@@ -123,57 +122,76 @@ class EmptyInput(RuntimeError):
     """A load found no input in its window."""
 
 
+def write_observed(batch: DataFrame, path: str, name: str, mark: Column,
+                   cols: Sequence[str] = ("part_dt",)) -> tuple[int, object]:
+    """Replace the batch's partitions and return (row count, mark) of what was written.
+
+    The count and the mark are collected by ``observe`` in the same job as the
+    write, so the batch is computed once and the source read once.  An empty
+    batch touches no partition.
+    """
+    obs = Observation(name)
+    observed = batch.observe(obs, F.count(F.lit(1)).alias("n"), mark.alias("mark"))
+    replace_partitions(observed, path, cols)
+    got = obs.get
+    return int(got["n"]), got["mark"]
+
+
 def run_orders_load(spark: SparkSession, wh: Warehouse, orders: DataFrame, items: DataFrame,
-                    run_date: dt.date, watermark: dt.date | None) -> dt.date | None:
-    """Stage one orders load and commit its watermark; returns the new mark.
+                    run_date: dt.date, watermark: dt.date | None,
+                    commit: bool = True) -> dt.date | None:
+    """Stage one orders load and (by default) commit its watermark.
 
-    The batch is checkpointed once (a snapshot of the extract), so the write
-    and the watermark both come from the same rows and the source is read
-    once.  An empty batch leaves the table alone and records the unchanged
-    mark for this run date.
+    The new mark is the latest order day among the rows written; an empty
+    batch leaves the table alone and keeps the previous mark, which is still
+    recorded for this run date.  Returns the mark.
     """
-    batch = cut_lineage(orders_batch(orders, items, run_date, watermark))
-    if batch.isEmpty():
-        commit_watermark(spark, wh.state, "orders", run_date, watermark)
-        return watermark
-    replace_partitions(batch, wh.orders)
-    mark = batch.agg(F.max(F.to_date("order_date"))).first()[0]
-    commit_watermark(spark, wh.state, "orders", run_date, mark)
-    return mark
+    batch = orders_batch(orders, items, run_date, watermark)
+    n, mark = write_observed(batch, wh.orders, "orders_batch", F.max(F.to_date("order_date")))
+    new_mark = mark if n > 0 else watermark
+    if commit:
+        commit_watermark(spark, wh.state, "orders", run_date, new_mark)
+    return new_mark
 
 
 def run_products_load(spark: SparkSession, wh: Warehouse, responses: DataFrame,
-                      run_date: dt.date) -> bool:
-    """Stage one catalogue snapshot; False when the run date has no responses."""
+                      run_date: dt.date, commit: bool = True) -> bool:
+    """Stage one catalogue snapshot; False when the run date has no responses.
+
+    Failed fetches and unusable bodies are recorded with url, status and
+    reason in a quarantine table beside the staged data.
+    """
     todays = responses.where(F.col("run_date") == F.lit(run_date))
     if todays.select("response_id").isEmpty():
         return False
     replace_partitions(fetch_failures(todays).withColumn("part_dt", F.col("run_date")),
                        wh.path("product_fetch_failures"))
     replace_partitions(stage_products(todays), wh.product)
-    commit_watermark(spark, wh.state, "products", run_date, run_date)
+    if commit:
+        commit_watermark(spark, wh.state, "products", run_date, run_date)
     return True
 
 
 def run_feedback_load(spark: SparkSession, wh: Warehouse, objects: DataFrame,
                       run_date: dt.date, watermark: dt.date | None, max_days: int = 7,
-                      allow_empty: bool = False) -> dt.date | None:
+                      allow_empty: bool = False, commit: bool = True) -> dt.date | None:
     """Stage the feedback files of one window and move the mark to ``run_date``.
 
-    No file in the window is an error unless ``allow_empty``.  Corrupt
-    records go to a quarantine table with their file and reason.
+    No file in the window is an error unless ``allow_empty`` (then the mark
+    stays, so a later window reads the missing day).  Unparseable records go
+    to a quarantine table with their file and reason.  Returns the mark.
     """
     window = file_window(objects, run_date, watermark, max_days)
     if window.select("object_key").isEmpty():
         if allow_empty:
             return watermark
         raise EmptyInput(f"no feedback file for {run_date} (watermark {watermark})")
-    window = cut_lineage(window)
     replace_partitions(corrupt_feedback(window).withColumn("part_dt", F.lit(run_date)),
                        wh.path("feedback_rejects"))
     records = parse_feedback(window, extra=["file_date"]).withColumn("part_dt", F.lit(run_date))
     replace_partitions(stage_feedback(records), wh.feedback)
-    commit_watermark(spark, wh.state, "feedback", run_date, run_date)
+    if commit:
+        commit_watermark(spark, wh.state, "feedback", run_date, run_date)
     return run_date
 
 

@@ -151,10 +151,15 @@ def parse_feedback(objects: DataFrame, extra: list[str] | None = None) -> DataFr
     )
 
 
-def corrupt_feedback(objects: DataFrame) -> DataFrame:
-    """Records of correctly named objects that cannot be read as a good row."""
+def corrupt_feedback(objects: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Records of correctly named objects that cannot be read as a good row.
+
+    A record is corrupt when its field count differs from the header's, or
+    an id field is present but not an integer, or the rating field is present
+    but not a number; ``reason`` names the first that applies.
+    """
     dated = objects if "file_date" in objects.columns else dated_objects(objects)
     rows = with_values(split_records(dated))
     return (rows.select("object_key", "file_name", F.col("row_no").cast("int").alias("row_no"),
-                        corrupt_reason().alias("reason"), "raw")
+                        corrupt_reason().alias("reason"), "raw", *list(extra or []))
             .where(F.col("reason").isNotNull()))
