@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.jobs.feedback import weekly_runs
-from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK
+from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
 from cartwheel.operators.orders import order_rejects
 from cartwheel.plans import runs
 from cartwheel.plans.loads import (
@@ -159,3 +159,36 @@ def conform_to_warehouse_types(spark: SparkSession, folder: str) -> DataFrame:
     recs = parse_feedback(tables.feedback_objects(prepare(spark), folder))
     staged = recs.withColumn("part_dt", F.lit(None))
     return conform_types(conform_types(staged), STAGED_FEEDBACK)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the raw tables).
+
+INGEST_ORDERS_SQL = staged_orders_sql("2024-04-01", None)
+
+BATCH_PARTITIONS_SQL = f"""
+SELECT CAST(order_date AS DATE) AS part_dt, COUNT(*) AS n_rows
+FROM ({staged_orders_sql('2024-04-01', None)}) GROUP BY 1"""
+
+ORDERS_BY_ORDER_DATE_SQL = f"""
+SELECT * EXCLUDE (part_dt), CAST(order_date AS DATE) AS part_dt
+FROM ({staged_orders_sql('2024-04-01', None)})"""
+
+REPLACE_LOAD_PARTITION_SQL = f"""
+SELECT * FROM ({staged_orders_sql('2024-02-01', None)})
+UNION ALL SELECT * FROM ({staged_orders_sql('2024-04-01', '2024-01-31')})"""
+
+APPEND_LOAD_PARTITION_SQL = f"""
+{REPLACE_LOAD_PARTITION_SQL}
+UNION ALL SELECT * FROM ({staged_orders_sql('2024-04-01', '2024-01-31')})"""
+
+READ_WATERMARK_SQL = """
+WITH m AS (SELECT DISTINCT lower(trim(table_name)) AS table_name, last_load_timestamp, written_at
+           FROM load_marks),
+b AS (SELECT table_name, written_at,
+             CASE WHEN trim(last_load_timestamp) <> '' THEN try_cast(trim(last_load_timestamp) AS DATE)
+             END AS watermark
+      FROM m WHERE written_at < TIMESTAMPTZ '2024-01-26 00:00:00+00'),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_name
+        ORDER BY written_at DESC, watermark DESC NULLS LAST) AS rn FROM b)
+SELECT table_name, watermark FROM r WHERE rn = 1"""

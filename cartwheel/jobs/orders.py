@@ -216,3 +216,177 @@ def hot_product_order_share(spark: SparkSession, folder: str, min_share: float =
                     (F.col("__orders") / F.lit(max(n_orders, 1))).cast("double").alias("order_share"),
                     (F.col("__lines") / F.lit(max(n_lines, 1))).cast("double").alias("line_share"),
                     F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,2)")).alias("revenue")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the raw tables) stating what the
+# jobs above return; the tests compare each job with its statement.
+
+# Strict order time parse: year-month-day hour:minute:second, one space.
+PARSED_ORDER_DATE_SQL = (
+    r"CASE WHEN regexp_full_match(order_date, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}') "
+    r"THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END"
+)
+
+VALID_ORDERS_SQL = f"""
+valid AS (
+  SELECT * FROM (
+    SELECT order_id, customer_id, {PARSED_ORDER_DATE_SQL} AS order_date, total_amount, status,
+           last_updated
+    FROM oms_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL)
+  WHERE order_date IS NOT NULL)"""
+
+ORDER_TOTALS_CTE_SQL = """
+totals AS (
+  SELECT order_id,
+         CAST(SUM(COALESCE(CAST(quantity AS DECIMAL(20,0)) * price, 0)) AS DECIMAL(38,2))
+           AS calculated_total,
+         COUNT(*) AS n_lines
+  FROM oms_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+  GROUP BY order_id)"""
+
+CURRENT_ORDERS_SQL = f"""
+cur AS (
+  SELECT order_id, customer_id, order_date, total_amount, upper(trim(status)) AS status,
+         CAST(order_date AS DATE) AS order_day
+  FROM (
+    SELECT order_id, customer_id, {PARSED_ORDER_DATE_SQL} AS order_date, total_amount,
+           upper(status) AS status, last_updated,
+           row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC,
+             upper(status) DESC NULLS LAST, total_amount DESC NULLS LAST,
+             {PARSED_ORDER_DATE_SQL} DESC NULLS LAST, customer_id DESC NULLS LAST) AS rn
+    FROM oms_orders WHERE order_id IS NOT NULL)
+  WHERE rn = 1 AND customer_id IS NOT NULL AND order_date IS NOT NULL)"""
+
+
+def staged_orders_sql(run_date: str, watermark: str | None) -> str:
+    """Reference SQL of one orders load's staged rows."""
+    after = f"WHERE CAST(order_date AS DATE) > DATE '{watermark}'" if watermark else ""
+    return f"""
+WITH {VALID_ORDERS_SQL}, {ORDER_TOTALS_CTE_SQL},
+items AS (SELECT * FROM oms_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+heads AS (SELECT * FROM valid {after})
+SELECT h.order_id, h.customer_id, h.order_date, h.total_amount, upper(h.status) AS status,
+       h.last_updated, t.calculated_total,
+       COALESCE(h.total_amount = t.calculated_total, false) AS is_total_correct,
+       i.line_no, i.product_id, i.quantity, i.price, DATE '{run_date}' AS part_dt
+FROM heads h JOIN totals t ON t.order_id = h.order_id JOIN items i ON i.order_id = h.order_id"""
+
+
+EXTRACT_ORDERS_SQL = """
+SELECT order_id, customer_id, order_date, total_amount, status, last_updated
+FROM oms_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL"""
+
+EXTRACT_ORDER_ITEMS_SQL = """
+SELECT order_id, line_no, product_id, quantity, price
+FROM oms_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL"""
+
+ORDERS_AFTER_WATERMARK_SQL = f"""
+WITH {VALID_ORDERS_SQL}
+SELECT order_id, customer_id, order_date, total_amount, status, last_updated
+FROM valid WHERE CAST(order_date AS DATE) > DATE '2024-01-31'"""
+
+PARSE_ORDER_TIMESTAMPS_SQL = f"""
+SELECT order_date, {PARSED_ORDER_DATE_SQL} AS parsed, COUNT(*) AS n_rows
+FROM oms_orders GROUP BY order_date"""
+
+STATUS_VALUES_SQL = """
+SELECT status, upper(status) AS status_std, COUNT(*) AS n_rows FROM oms_orders GROUP BY status"""
+
+ORDER_TOTALS_SQL = f"""
+WITH {ORDER_TOTALS_CTE_SQL}
+SELECT order_id, calculated_total, n_lines FROM totals"""
+
+TOTAL_RECONCILIATION_SQL = f"""
+WITH {VALID_ORDERS_SQL}, {ORDER_TOTALS_CTE_SQL}
+SELECT v.order_id, v.customer_id, v.total_amount, t.calculated_total,
+       CAST(v.total_amount - t.calculated_total AS DECIMAL(38,2)) AS difference,
+       COALESCE(v.total_amount = t.calculated_total, false) AS is_total_correct
+FROM valid v JOIN totals t ON t.order_id = v.order_id"""
+
+TOTAL_MISMATCH_REPORT_SQL = f"""
+WITH {VALID_ORDERS_SQL}, {ORDER_TOTALS_CTE_SQL},
+pairs AS (
+  SELECT v.order_id, v.total_amount, MIN(CAST(v.order_date AS DATE)) AS order_day,
+         ANY_VALUE(t.calculated_total) AS calculated_total
+  FROM valid v JOIN totals t ON t.order_id = v.order_id
+  GROUP BY v.order_id, v.total_amount),
+d AS (SELECT *, abs(total_amount - calculated_total) AS d FROM pairs)
+SELECT order_day, COUNT(*) AS n_checked,
+       COUNT(*) FILTER (WHERE total_amount IS NULL) AS n_null_total,
+       COUNT(*) FILTER (WHERE d > 0 AND d <= 0.01) AS n_cent,
+       COUNT(*) FILTER (WHERE d > 0.01) AS n_larger,
+       CAST(COALESCE(SUM(d), 0) AS DECIMAL(38,2)) AS sum_abs_difference
+FROM d GROUP BY order_day"""
+
+RECONCILED_ORDERS_ONLY_SQL = f"""
+SELECT order_id, customer_id, order_date, total_amount, status, calculated_total, line_no,
+       product_id, quantity, price, part_dt
+FROM ({staged_orders_sql('2024-04-01', None)}) WHERE is_total_correct"""
+
+NEXT_ORDERS_WATERMARK_SQL = f"""
+SELECT CAST(MAX(order_date) AS DATE) AS next_watermark, COUNT(*) AS n_rows
+FROM ({staged_orders_sql('2024-04-01', None)})"""
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+WITH {VALID_ORDERS_SQL},
+pairs AS (SELECT order_id, last_updated, MAX(order_date) AS order_date FROM valid
+          GROUP BY order_id, last_updated)
+SELECT order_id, order_date, last_updated,
+       CAST(date_diff('day', CAST(order_date AS DATE), CAST(last_updated AS DATE)) AS INTEGER)
+         AS lag_days
+FROM pairs
+WHERE date_diff('day', CAST(order_date AS DATE), CAST(last_updated AS DATE)) > 1"""
+
+ORDER_VERSION_CHANGES_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM oms_orders WHERE order_id IS NOT NULL),
+s AS (SELECT order_id, last_updated, upper(trim(status)) AS status, total_amount FROM rows),
+r AS (SELECT *,
+        row_number() OVER (PARTITION BY order_id ORDER BY last_updated ASC,
+          status ASC NULLS FIRST, total_amount ASC NULLS FIRST) AS rf,
+        row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC,
+          status DESC NULLS LAST, total_amount DESC NULLS LAST) AS rl,
+        COUNT(*) OVER (PARTITION BY order_id) AS n
+      FROM s)
+SELECT f.order_id, f.n AS n_versions, f.status AS first_status, l.status AS last_status,
+       f.total_amount AS first_total, l.total_amount AS last_total,
+       CAST(epoch_us(l.last_updated) - epoch_us(f.last_updated) AS DOUBLE) / 3.6e9 AS hours_between
+FROM r f JOIN r l ON f.order_id = l.order_id AND f.rf = 1 AND l.rl = 1
+WHERE f.n >= 2"""
+
+ORDER_REJECTS_SQL = f"""
+SELECT order_id, customer_id, order_date, total_amount, status, last_updated,
+       CASE WHEN order_id IS NULL THEN 'null_order_id'
+            WHEN customer_id IS NULL THEN 'null_customer_id'
+            ELSE 'bad_order_date' END AS reason
+FROM oms_orders
+WHERE order_id IS NULL OR customer_id IS NULL OR ({PARSED_ORDER_DATE_SQL}) IS NULL"""
+
+DAILY_REVENUE_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT order_day, COUNT(*) AS n_orders, COUNT(DISTINCT customer_id) AS n_customers,
+       CAST(COALESCE(SUM(total_amount) FILTER (WHERE status IS DISTINCT FROM 'CANCELLED'), 0)
+            AS DECIMAL(38,2)) AS revenue,
+       COUNT(*) FILTER (WHERE status = 'CANCELLED') AS cancelled
+FROM cur GROUP BY order_day"""
+
+STATUS_MIX_DAILY_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+c AS (SELECT order_day, status, COUNT(*) AS n_orders FROM cur GROUP BY order_day, status)
+SELECT order_day, status, n_orders,
+       n_orders / SUM(n_orders) OVER (PARTITION BY order_day) AS share
+FROM c"""
+
+HOT_PRODUCT_ORDER_SHARE_SQL = """
+WITH items AS (SELECT * FROM oms_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+tot AS (SELECT COUNT(DISTINCT order_id) AS o, COUNT(*) AS l FROM items),
+per AS (SELECT product_id, COUNT(DISTINCT order_id) AS po, COUNT(*) AS pl,
+               CAST(SUM(COALESCE(CAST(quantity AS DECIMAL(20,0)) * price, 0)) AS DECIMAL(38,2)) AS revenue
+        FROM items GROUP BY product_id)
+SELECT product_id, po / o AS order_share, pl / l AS line_share, revenue
+FROM per, tot WHERE po >= 0.01 * o"""
+
+APPROX_TOP_PRODUCTS_SQL = """
+WITH items AS (SELECT * FROM oms_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+per AS (SELECT product_id, COUNT(*) AS est_lines FROM items GROUP BY product_id)
+SELECT product_id, est_lines FROM per WHERE est_lines >= 0.0045 * (SELECT COUNT(*) FROM items)"""

@@ -14,7 +14,8 @@ from cartwheel.operators.dedupe import first_per_key
 from cartwheel.sources.feedback_files import window_start
 
 # Order of rows within a load: file date, then object, then line.
-FILE_ORDER = [F.col("file_date").asc(), F.col("object_key").asc(), F.col("row_no").asc()]
+def file_order() -> list:
+    return [F.col("file_date").asc(), F.col("object_key").asc(), F.col("row_no").asc()]
 
 
 def chain_watermarks(run_dates: Sequence[dt.date],
@@ -57,7 +58,7 @@ def dedupe_first(records: DataFrame, load_keys: Sequence[str] = ()) -> DataFrame
     NULL order ids form one group.  The choice comes before any cleaning, so a
     kept row may carry an invalid rating.
     """
-    return first_per_key(records, [*load_keys, "order_id"], FILE_ORDER)
+    return first_per_key(records, [*load_keys, "order_id"], file_order())
 
 
 def clean_feedback(rows: DataFrame) -> DataFrame:

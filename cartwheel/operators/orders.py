@@ -124,14 +124,15 @@ def current_versions(orders: DataFrame) -> DataFrame:
     """Current version per order_id of the raw extract.
 
     Newest ``last_updated`` wins; ties go to the greatest status, then
-    total_amount, then order_date (NULLs lowest).  Status is upper-cased and
+    total_amount, then order_date, then customer_id (NULLs lowest).  Status is
+    upper-cased and
     order_date parsed (NULL when unparseable; the row is kept).
     """
     prepared = with_parsed_order_date(
         standardize_status(orders.where(F.col("order_id").isNotNull())))
     return latest_per_key(prepared, ["order_id"], [
         F.col("last_updated").desc(), F.col("status").desc(),
-        F.col("total_amount").desc(), F.col("order_date").desc(),
+        F.col("total_amount").desc(), F.col("order_date").desc(), F.col("customer_id").desc(),
     ]).select(*ORDER_COLUMNS)
 
 

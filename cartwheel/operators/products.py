@@ -58,14 +58,16 @@ def cheapest_per_load(staged: DataFrame) -> DataFrame:
     """One row per (part_dt, product_id): the lowest price, then lowest name."""
     return latest_per_key(staged.where(F.col("product_id").isNotNull()),
                           ["part_dt", "product_id"],
-                          [F.col("price").asc(), F.col("name").asc()])
+                          [F.col("price").asc(), F.col("name").asc(), F.col("category").asc(),
+                           F.col("in_stock").asc()])
 
 
 def latest_product(staged: DataFrame) -> DataFrame:
     """Current catalogue: per product the row of its newest load (lowest price,
     then name, when a load holds it twice)."""
     return latest_per_key(staged.where(F.col("product_id").isNotNull()), ["product_id"],
-                          [F.col("part_dt").desc(), F.col("price").asc(), F.col("name").asc()])
+                          [F.col("part_dt").desc(), F.col("price").asc(), F.col("name").asc(),
+                           F.col("category").asc(), F.col("in_stock").asc()])
 
 
 def load_dates(staged: DataFrame) -> DataFrame:

@@ -9,13 +9,17 @@ from cartwheel.operators.dedupe import latest_per_key
 from cartwheel.operators.feedback import latest_feedback
 from cartwheel.operators.products import latest_product
 
-# Newest-first order that picks one staged row per order_id.  Every line of a
-# load carries the same order columns, so line_no and product_id make the
-# choice deterministic.
-LATEST_ORDER_ORDER = [
-    F.col("order_date").desc(), F.col("part_dt").desc(), F.col("last_updated").desc(),
-    F.col("line_no").asc(), F.col("product_id").asc(),
-]
+def latest_order_order() -> list:
+    """Newest order_date, load and update first; then lowest line and product.
+
+    Versions written at the same instant can still differ (in status or
+    total), so the greatest status, total, customer, quantity and price break
+    the remaining ties, NULLs lowest, and the pick never depends on layout.
+    """
+    return [F.col("order_date").desc(), F.col("part_dt").desc(), F.col("last_updated").desc(),
+            F.col("line_no").asc(), F.col("product_id").asc(), F.col("status").desc(),
+            F.col("total_amount").desc(), F.col("customer_id").desc(),
+            F.col("quantity").desc(), F.col("price").desc()]
 
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status",
                 "product_name", "category", "price", "in_stock", "rating", "feedback_text"]
@@ -23,7 +27,7 @@ FACT_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status
 
 def latest_order(staged_orders: DataFrame) -> DataFrame:
     """One staged row per order_id: latest order_date, then load, then version."""
-    return latest_per_key(staged_orders, ["order_id"], LATEST_ORDER_ORDER)
+    return latest_per_key(staged_orders, ["order_id"], latest_order_order())
 
 
 def join_product(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def current_lines(staged_orders: DataFrame) -> DataFrame:
     key_cols = ["order_id", "customer_id", "order_date", "total_amount", "status",
                 "last_updated", "part_dt"]
     version = F.struct(*key_cols)
-    w = (Window.partitionBy("order_id").orderBy(*LATEST_ORDER_ORDER)
+    w = (Window.partitionBy("order_id").orderBy(*latest_order_order())
          .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     lines = (staged_orders.withColumn("__current", F.first(version).over(w))
              .where(version.eqNullSafe(F.col("__current"))).drop("__current"))

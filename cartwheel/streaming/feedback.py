@@ -17,7 +17,10 @@ from cartwheel.operators.feedback import clean_feedback
 from cartwheel.schemas import FEEDBACK_OBJECTS
 from cartwheel.sources.feedback_files import dated_objects, parse_feedback
 
-STREAM_ORDER = [F.col("uploaded_at").asc(), F.col("object_key").asc(), F.col("row_no").asc()]
+def stream_order() -> list:
+    return [F.col("uploaded_at").asc(), F.col("object_key").asc(), F.col("row_no").asc()]
+
+
 LATE_DAYS = 3
 
 
@@ -45,7 +48,7 @@ def first_feedback_sink(kept_path: str):
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = first_per_key(batch, ["order_id"], STREAM_ORDER)
+        first = first_per_key(batch, ["order_id"], stream_order())
         kept = _read_or_none(spark, kept_path)
         if kept is not None:
             seen = kept.where(F.col("batch_id") < batch_id).select("order_id").distinct()
