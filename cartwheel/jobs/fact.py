@@ -127,3 +127,11 @@ def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
         F.count("rating").alias("n_rated"),
         F.avg("rating").cast("double").alias("avg_rating"),
         F.try_divide(F.count(F.when(F.col("rating") == 5, 1)), F.count("rating")).cast("double").alias("share_5"))
+
+
+def latest_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Current staged row per order over two order loads (February, then April)."""
+    orders, _, _ = standard_history(spark, folder, TWO_ORDER_LOADS)
+    return fact_plan.latest_order(orders).select(
+        "order_id", "customer_id", "order_date", "total_amount", "status", "last_updated",
+        "line_no", "product_id", "is_total_correct", "part_dt")

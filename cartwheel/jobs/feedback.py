@@ -201,3 +201,14 @@ def skipped_feedback_files(spark: SparkSession, folder: str,
               .otherwise(F.lit("too_old")))
     return skipped.select("object_key", "file_name", reason.alias("reason"))
 
+
+
+def rating_from_text(spark: SparkSession, folder: str, test_share: float = 0.2) -> DataFrame:
+    """Every feedback record scored with a rating predicted from its cleaned text."""
+    from cartwheel.operators.rating_model import train_and_score
+
+    recs = parse_feedback(_objects(spark, folder))
+    texts = recs.select("object_key", "row_no", default_text(F.col("feedback_text")).alias("clean_text"),
+                        "rating")
+    scored = train_and_score(texts, ["object_key", "row_no"], test_share)
+    return scored.select("object_key", "row_no", "clean_text", "rating", "split", "predicted_rating")

@@ -192,3 +192,34 @@ b AS (SELECT table_name, written_at,
 r AS (SELECT *, row_number() OVER (PARTITION BY table_name
         ORDER BY written_at DESC, watermark DESC NULLS LAST) AS rn FROM b)
 SELECT table_name, watermark FROM r WHERE rn = 1"""
+
+
+def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, failed per check and kept, for orders, items, products and feedback."""
+    from cartwheel.functions.feedback import rating_is_valid
+    from cartwheel.functions.orders import parse_order_ts
+    from cartwheel.operators.products import validate_prices
+    from cartwheel.operators.quality import check_counts, scorecard
+    from cartwheel.sources.catalogue import flatten_payloads, with_fetch_status
+    from cartwheel.sources.feedback_files import corrupt_reason, dated_objects, split_records, with_values
+
+    prepare(spark)
+    orders = check_counts(tables.oms_orders(spark, folder), "orders", [
+        ("null_order_id", F.col("order_id").isNull()),
+        ("null_customer_id", F.col("customer_id").isNull()),
+        ("bad_order_date", parse_order_ts(F.col("order_date")).isNull())], first_failing=True)
+    items = check_counts(tables.oms_order_items(spark, folder), "items", [
+        ("null_order_id", F.col("order_id").isNull()),
+        ("null_product_id", F.col("product_id").isNull())], first_failing=True)
+    responses = tables.product_responses(spark, folder)
+    fetches = check_counts(with_fetch_status(responses), "products", [
+        ("failed_fetch", F.col("reason").isNotNull())])
+    prices = check_counts(validate_prices(flatten_payloads(responses)), "products", [
+        ("invalid_price", ~F.col("valid_price"))])
+    records = with_values(split_records(dated_objects(tables.feedback_objects(spark, folder))))
+    rating = F.col("v_rating").try_cast("double")
+    feedback = check_counts(records, "feedback", [
+        ("corrupt_record", corrupt_reason().isNotNull()),
+        ("invalid_rating", F.col("well_formed") & rating.isNotNull() & ~rating_is_valid(rating)),
+        ("missing_text", F.col("well_formed") & F.col("v_feedback_text").isNull())])
+    return scorecard([orders, items, fetches, prices, feedback])

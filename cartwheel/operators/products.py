@@ -131,3 +131,23 @@ def catalog_changes(staged: DataFrame, all_load_dates: DataFrame) -> DataFrame:
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select("run_date", "product_id", "change", "old_price", "new_price",
                     "old_in_stock", "new_in_stock"))
+
+
+def merge_current(current: DataFrame | None, load: DataFrame) -> DataFrame:
+    """Upsert one load's products into the current-products table.
+
+    ``load`` holds staged rows of one run date; a repeated product keeps the
+    lowest price, then name.  Products in the load replace their row (keeping
+    ``first_seen``); products absent from it keep theirs.  Merging the same
+    load again yields the same table.
+    """
+    incoming = cheapest_per_load(load).select(
+        "product_id", "name", "category", "price", "in_stock",
+        F.col("part_dt").alias("first_seen"), F.col("part_dt").alias("last_seen"))
+    if current is None:
+        return incoming
+    both = current.unionByName(incoming)
+    first_seen = F.min("first_seen").over(Window.partitionBy("product_id"))
+    return latest_per_key(both.withColumn("first_seen", first_seen), ["product_id"],
+                          [F.col("last_seen").desc(), F.col("price").asc(), F.col("name").asc(),
+                           F.col("category").asc(), F.col("in_stock").asc()])
