@@ -38,36 +38,25 @@ def default_text(c: Column) -> Column:
     return F.coalesce(clean_text(c), F.lit(NO_FEEDBACK_TEXT))
 
 
-def _g(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).cast("int")
-
-
-def _date(c: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    year = _g(c, pattern, y)
-    day = F.try_make_timestamp_ntz(year, _g(c, pattern, m), _g(c, pattern, d),
-                                   F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(pattern) & (year >= 1), F.to_date(day))
-
-
 def parse_feedback_date(c: Column) -> Column:
     """Read a feedback date in one of the accepted layouts; NULL otherwise.
 
     Leading or trailing spaces, impossible dates and words such as
-    'unknown' give NULL.
+    'unknown' give NULL.  Each layout is one ``rlike``; the fields come from
+    a single ``split``.
     """
-    with_time = F.when(
-        c.rlike(DATE_YMD_TIME)
-        & (_g(c, DATE_YMD_TIME, 6) < 60) & (_g(c, DATE_YMD_TIME, 1) >= 1),
-        F.to_date(F.try_make_timestamp_ntz(
-            _g(c, DATE_YMD_TIME, 1), _g(c, DATE_YMD_TIME, 2), _g(c, DATE_YMD_TIME, 3),
-            _g(c, DATE_YMD_TIME, 4), _g(c, DATE_YMD_TIME, 5), _g(c, DATE_YMD_TIME, 6))),
-    )
-    return F.coalesce(
-        _date(c, DATE_YMD_DASH, 1, 2, 3),
-        _date(c, DATE_YMD_SLASH, 1, 2, 3),
-        _date(c, DATE_MDY_SLASH, 3, 1, 2),
-        with_time,
-    )
+    parts = F.split(c, r"[-/ :]")
+    f = [parts.getItem(i).cast("int") for i in range(6)]
+    zero = F.lit(0)
+
+    def day(y: Column, m: Column, d: Column) -> Column:
+        return F.to_date(F.try_make_timestamp_ntz(y, m, d, zero, zero, zero))
+
+    return (F.when(c.rlike(DATE_YMD_DASH) & (f[0] >= 1), day(f[0], f[1], f[2]))
+            .when(c.rlike(DATE_YMD_SLASH) & (f[0] >= 1), day(f[0], f[1], f[2]))
+            .when(c.rlike(DATE_MDY_SLASH) & (f[2] >= 1), day(f[2], f[0], f[1]))
+            .when(c.rlike(DATE_YMD_TIME) & (f[0] >= 1) & (f[5] < 60),
+                  F.to_date(F.try_make_timestamp_ntz(*f))))
 
 
 def normalize_date(c: Column) -> Column:

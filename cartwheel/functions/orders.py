@@ -10,24 +10,19 @@ from pyspark.sql import functions as F
 ORDER_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
 
-def _part(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, ORDER_TS_PATTERN, i).cast("int")
-
-
 def parse_order_ts(c: Column) -> Column:
     """Parse order time text strictly into a zone-free timestamp.
 
     Anything but the accepted layout, and any impossible date or time
-    (2024-02-30, hour 24, second 60, year 0), gives NULL.  Values that are
-    already timestamps pass through as ``TIMESTAMP_NTZ``.
+    (2024-02-30, hour 24, second 60, year 0), gives NULL.  One ``rlike``
+    checks the layout and one ``split`` yields the six fields, so each row
+    runs two regular expressions.
     """
     text = c.cast("string")
-    matches = text.rlike(ORDER_TS_PATTERN)
-    sec = _part(text, 6)
-    ts = F.try_make_timestamp_ntz(
-        _part(text, 1), _part(text, 2), _part(text, 3), _part(text, 4), _part(text, 5), sec
-    )
-    return F.when(matches & (sec < 60) & (_part(text, 1) >= 1), ts)
+    parts = F.split(text, r"[- :]")
+    field = [parts.getItem(i).cast("int") for i in range(6)]
+    ts = F.try_make_timestamp_ntz(*field)
+    return F.when(text.rlike(ORDER_TS_PATTERN) & (field[5] < 60) & (field[0] >= 1), ts)
 
 
 def drop_timezone(c: Column) -> Column:
