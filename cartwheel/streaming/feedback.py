@@ -7,7 +7,6 @@ column expressions and therefore run unchanged on a streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +16,6 @@ from cartwheel.operators.feedback import clean_feedback
 from cartwheel.schemas import FEEDBACK_OBJECTS
 from cartwheel.sources.feedback_files import dated_objects, parse_feedback
 
-def stream_order() -> list:
-    return [F.col("uploaded_at").asc(), F.col("object_key").asc(), F.col("row_no").asc()]
-
-
 LATE_DAYS = 3
 
 
@@ -31,29 +26,27 @@ def object_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     return dated_objects(raw)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+FIRST_FIELDS = ["uploaded_at", "object_key", "row_no", "customer_id", "feedback_text", "rating",
+                "feedback_date", "filename", "file_date"]
 
 
-def first_feedback_sink(kept_path: str):
-    """``foreachBatch`` sink keeping the first row per order_id over the whole stream.
+def first_rows(records: DataFrame) -> DataFrame:
+    """Streaming first row per order_id in stream order (NULL ids one group).
 
-    Within a batch the first row in stream order wins; orders kept by an
-    earlier batch are dropped (anti-join on the kept keys, NULL ids matched
-    as one group).  Output is written under the batch id, so a replayed
-    batch overwrites its own rows.
+    Objects arrive in (uploaded_at, object_key) order, so the minimum of a
+    struct led by (uploaded_at, object_key, row_no) is the first row the
+    stream delivered for the order.  Spark keeps that minimum in its
+    checkpointed state store: one small row per order, no re-read of output.
     """
+    return (records.groupBy("order_id").agg(F.min(F.struct(*FIRST_FIELDS)).alias("f"))
+            .select("order_id", *[F.col(f"f.{c}").alias(c) for c in FIRST_FIELDS]))
+
+
+def first_feedback_sink(kept_path: str):
+    """``foreachBatch`` sink: clean the batch's new or confirmed first rows and
+    write them under the batch id (a replayed batch overwrites its own rows)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = first_per_key(batch, ["order_id"], stream_order())
-        kept = _read_or_none(spark, kept_path)
-        if kept is not None:
-            seen = kept.where(F.col("batch_id") < batch_id).select("order_id").distinct()
-            first = first.join(seen, first.order_id.eqNullSafe(seen.order_id), "left_anti")
-        rows = clean_feedback(first.withColumn("part_dt", F.col("file_date")))
+        rows = clean_feedback(batch.withColumn("part_dt", F.col("file_date")))
         (rows.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(kept_path))
@@ -65,14 +58,17 @@ def run_feedback_stream_load(spark: SparkSession, source: str, out_root: str,
     """Load every available object once, resuming from ``checkpoint``."""
     records = parse_feedback(object_stream(spark, source, max_files_per_trigger),
                              extra=["file_date", "uploaded_at"])
-    query = (records.writeStream.foreachBatch(first_feedback_sink(f"{out_root}/kept"))
+    query = (first_rows(records).writeStream.outputMode("update")
+             .foreachBatch(first_feedback_sink(f"{out_root}/kept"))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def stream_loaded_feedback(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stream-loaded feedback table, one row per order_id."""
-    return spark.read.parquet(f"{out_root}/kept").select(
+    """The stream-loaded feedback table: the newest batch's row per order_id."""
+    kept = spark.read.parquet(f"{out_root}/kept")
+    latest = first_per_key(kept, ["order_id"], [F.col("batch_id").desc()])
+    return latest.select(
         "order_id", "customer_id", "feedback_text", "rating", "feedback_date", "filename", "part_dt")
 
 

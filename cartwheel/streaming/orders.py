@@ -42,13 +42,20 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def current_table(spark: SparkSession, updates_path: str, before_batch: int | None = None) -> DataFrame | None:
-    """Current orders: the newest batch's row per order_id."""
+def current_table(spark: SparkSession, updates_path: str, before_batch: int | None = None,
+                  keys: DataFrame | None = None) -> DataFrame | None:
+    """Current orders: the newest batch's row per order_id.
+
+    ``keys`` restricts the lookup to some orders before the window runs, so a
+    micro-batch ranks only the history of the orders it changed.
+    """
     updates = _read_or_none(spark, updates_path)
     if updates is None:
         return None
     if before_batch is not None:
         updates = updates.where(F.col("batch_id") < before_batch)
+    if keys is not None:
+        updates = updates.join(keys, "order_id", "left_semi")
     w = Window.partitionBy("order_id").orderBy(F.col("batch_id").desc())
     return (updates.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
             .select(*CURRENT_COLUMNS))
@@ -59,13 +66,13 @@ def upsert_batch(updates_path: str, deltas_path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.select(*CURRENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-        previous = current_table(spark, updates_path, before_batch=batch_id)
+        previous = current_table(spark, updates_path, before_batch=batch_id,
+                                 keys=changed.select("order_id"))
         new_status = changed.select("order_id", standard_status(F.col("status")).alias("status"),
                                     F.lit(1).alias("delta"))
         parts = [new_status]
         if previous is not None:
-            left = previous.join(changed.select("order_id"), "order_id", "left_semi")
-            parts.append(left.select("order_id", standard_status(F.col("status")).alias("status"),
+            parts.append(previous.select("order_id", standard_status(F.col("status")).alias("status"),
                                      F.lit(-1).alias("delta")))
         deltas = parts[0]
         for p in parts[1:]:
