@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.functions.feedback import rating_is_valid
+from cartwheel.functions.orders import parse_order_ts
 from cartwheel.jobs.feedback import weekly_runs
 from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
 from cartwheel.operators.orders import order_rejects
+from cartwheel.operators.products import validate_prices
+from cartwheel.operators.quality import check_counts, scorecard
 from cartwheel.plans import runs
 from cartwheel.plans.loads import (
     Warehouse,
@@ -24,7 +28,14 @@ from cartwheel.session import prepare, run_folder
 from cartwheel.sinks.partitions import append_partitions, batch_partitions, replace_partitions
 from cartwheel.sinks.state import effective_watermarks, marks_from_records, read_state
 from cartwheel.sources import tables
-from cartwheel.sources.feedback_files import parse_feedback
+from cartwheel.sources.catalogue import flatten_payloads, with_fetch_status
+from cartwheel.sources.feedback_files import (
+    corrupt_reason,
+    dated_objects,
+    parse_feedback,
+    split_records,
+    with_values,
+)
 
 
 def _wh(spark: SparkSession, name: str) -> Warehouse:
@@ -196,13 +207,6 @@ SELECT table_name, watermark FROM r WHERE rn = 1"""
 
 def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, failed per check and kept, for orders, items, products and feedback."""
-    from cartwheel.functions.feedback import rating_is_valid
-    from cartwheel.functions.orders import parse_order_ts
-    from cartwheel.operators.products import validate_prices
-    from cartwheel.operators.quality import check_counts, scorecard
-    from cartwheel.sources.catalogue import flatten_payloads, with_fetch_status
-    from cartwheel.sources.feedback_files import corrupt_reason, dated_objects, split_records, with_values
-
     prepare(spark)
     orders = check_counts(tables.oms_orders(spark, folder), "orders", [
         ("null_order_id", F.col("order_id").isNull()),

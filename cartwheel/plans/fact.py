@@ -89,3 +89,32 @@ def current_lines(staged_orders: DataFrame) -> DataFrame:
              .where(version.eqNullSafe(F.col("__current"))).drop("__current"))
     return latest_per_key(lines, ["order_id", "line_no", "product_id"],
                           [F.col("quantity").desc(), F.col("price").desc()])
+
+
+# Reference SQL (DuckDB) of the fact over the staged tables, registered as
+# views staged_orders, staged_product and staged_feedback.
+ORDER_FACT_FROM_STAGED_SQL = """
+WITH o AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+      order_date DESC NULLS LAST, part_dt DESC NULLS LAST, last_updated DESC NULLS LAST,
+      line_no ASC NULLS FIRST, product_id ASC NULLS FIRST, status DESC NULLS LAST,
+      total_amount DESC NULLS LAST, customer_id DESC NULLS LAST, quantity DESC NULLS LAST,
+      price DESC NULLS LAST) AS rn
+    FROM staged_orders) WHERE rn = 1),
+p AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY part_dt DESC NULLS LAST,
+      price ASC NULLS FIRST, name ASC NULLS FIRST, category ASC NULLS FIRST,
+      in_stock ASC NULLS FIRST) AS rn
+    FROM staged_product WHERE product_id IS NOT NULL) WHERE rn = 1),
+f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, customer_id ORDER BY
+      part_dt DESC NULLS LAST, filename ASC NULLS FIRST) AS rn
+    FROM staged_feedback) WHERE rn = 1)
+SELECT o.order_id, o.customer_id, o.order_date, CAST(o.total_amount AS DOUBLE) AS total_amount,
+       o.status, p.name AS product_name, p.category, p.price, p.in_stock, f.rating, f.feedback_text
+FROM o
+LEFT JOIN p ON p.product_id = o.product_id
+LEFT JOIN f ON f.order_id = o.order_id AND f.customer_id = o.customer_id"""

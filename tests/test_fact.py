@@ -3,8 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+import duckdb
+
 from cartwheel.jobs import fact as fact_jobs
-from cartwheel.plans.fact import order_fact, readme_format
+from cartwheel.plans.fact import ORDER_FACT_FROM_STAGED_SQL, order_fact, readme_format
+from cartwheel.plans.loads import Warehouse, read_staged
+from cartwheel.sinks.partitions import replace_partitions
+from compare import diff
 from cartwheel.schemas import STAGED_FEEDBACK, STAGED_ORDERS, STAGED_PRODUCT
 
 
@@ -66,3 +71,20 @@ def test_stored_fact_equals_lazy_plan(spark, sf0001):
     stored = sorted(map(tuple, fact_jobs.order_fact(spark, sf0001).collect()), key=repr)
     lazy = sorted(map(tuple, fact_jobs.order_fact_frame(spark, sf0001).collect()), key=repr)
     assert stored == lazy
+
+
+def test_fact_matches_reference_sql_over_staged_tables(spark, sf001, scratch):
+    wh = Warehouse(scratch)
+    orders, products, feedback = fact_jobs.standard_history(spark, sf001)
+    for df, path in ((orders, wh.orders), (products, wh.product), (feedback, wh.feedback)):
+        replace_partitions(df, path)
+    fact = order_fact(*read_staged(spark, wh))
+    con = duckdb.connect()
+    for view, path in (("staged_orders", wh.orders), ("staged_product", wh.product),
+                       ("staged_feedback", wh.feedback)):
+        con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{path}/*/*.parquet', "
+                    "hive_partitioning = true)")
+    cur = con.execute(ORDER_FACT_FROM_STAGED_SQL)
+    cols = [d[0] for d in cur.description]
+    rows = [dict(zip(cols, r)) for r in cur.fetchall()]
+    assert diff(fact, cols, rows) == ""
