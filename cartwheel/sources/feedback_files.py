@@ -163,3 +163,21 @@ def corrupt_feedback(objects: DataFrame, extra: list[str] | None = None) -> Data
     return (rows.select("object_key", "file_name", F.col("row_no").cast("int").alias("row_no"),
                         corrupt_reason().alias("reason"), "raw", *list(extra or []))
             .where(F.col("reason").isNotNull()))
+
+
+def read_objects(spark, path: str, glob: str = "*") -> DataFrame:
+    """Feedback files on storage as object rows, one row per file.
+
+    ``wholetext`` keeps each file in one row so quoted line breaks stay
+    inside their record; the file's path, name and modification time come
+    from Spark's ``_metadata`` column.  The result has the same columns as
+    the recorded object table and feeds the same parser.
+    """
+    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+             .text(path, wholetext=True))
+    return files.select(
+        F.col("_metadata.file_path").alias("object_key"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"),
+        F.col("value").alias("content"),
+    )

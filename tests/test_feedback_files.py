@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import io
+import os
 import re
 
 import pytest
@@ -15,6 +16,7 @@ from cartwheel.sources.feedback_files import (
     dated_objects,
     file_window,
     parse_feedback,
+    read_objects,
     split_records,
 )
 
@@ -121,3 +123,16 @@ def test_file_window(spark):
     assert names(file_window(objects, dt.date(2024, 1, 3), dt.date(2024, 1, 2), 7)) == [
         "feedback_2024_01_03.csv"]
     assert names(file_window(objects, dt.date(2024, 1, 10), None, 7)) == ["feedback_2024_01_03.csv"]
+
+
+def test_files_on_storage_parse_like_objects(spark, scratch):
+    objects = made_up_objects(spark)
+    for r in objects.collect():
+        target = os.path.join(scratch, r.file_name)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write(r.content)
+    from_files = parse_feedback(read_objects(spark, scratch))
+    from_table = parse_feedback(objects)
+    strip = lambda df: sorted((r.filename, r.row_no, r.order_id, r.feedback_text, r.rating)
+                              for r in df.collect())
+    assert strip(from_files) == strip(from_table)
