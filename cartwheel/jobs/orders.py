@@ -218,6 +218,25 @@ def hot_product_order_share(spark: SparkSession, folder: str, min_share: float =
                     F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,2)")).alias("revenue")))
 
 
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between standardised statuses across successive order versions.
+
+    Versions are the distinct rows per order_id ordered by last_updated
+    (ties: status, then total_amount, NULLs lowest); each consecutive pair
+    whose standardised status differs is one transition.  One row per
+    (from_status, to_status) with the number of moves and of orders.
+    """
+    rows = (_orders(spark, folder).where(F.col("order_id").isNotNull()).distinct()
+            .withColumn("status", standard_status(F.col("status"))))
+    w = Window.partitionBy("order_id").orderBy("last_updated", "status", "total_amount")
+    moves = (rows.select("order_id", F.lag("status").over(w).alias("from_status"),
+                         F.col("status").alias("to_status"),
+                         F.row_number().over(w).alias("__n"))
+             .where((F.col("__n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status"))))
+    return moves.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("n_moves"), F.countDistinct("order_id").alias("n_orders"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named as the raw tables) stating what the
 # jobs above return; the tests compare each job with its statement.
@@ -390,3 +409,14 @@ APPROX_TOP_PRODUCTS_SQL = """
 WITH items AS (SELECT * FROM oms_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
 per AS (SELECT product_id, COUNT(*) AS est_lines FROM items GROUP BY product_id)
 SELECT product_id, est_lines FROM per WHERE est_lines >= 0.0045 * (SELECT COUNT(*) FROM items)"""
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM oms_orders WHERE order_id IS NOT NULL),
+s AS (SELECT order_id, last_updated, total_amount, upper(trim(status)) AS status FROM rows),
+l AS (SELECT order_id, status AS to_status,
+             lag(status) OVER w AS from_status, row_number() OVER w AS n
+      FROM s WINDOW w AS (PARTITION BY order_id ORDER BY last_updated ASC,
+                          status ASC NULLS FIRST, total_amount ASC NULLS FIRST))
+SELECT from_status, to_status, COUNT(*) AS n_moves, COUNT(DISTINCT order_id) AS n_orders
+FROM l WHERE n > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status"""
