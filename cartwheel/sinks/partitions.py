@@ -15,6 +15,21 @@ def partition_value(c: Column, grain: str = "DAY") -> Column:
     return F.trunc(F.to_date(c), "month")
 
 
+def stamp_load_date(df: DataFrame, run_date, col: str = "part_dt") -> DataFrame:
+    """Partition a batch by its load (run) date."""
+    return df.withColumn(col, F.lit(run_date).cast("date"))
+
+
+def stamp_event_date(df: DataFrame, ts_col: str, col: str = "part_dt") -> DataFrame:
+    """Opt-in: partition a batch by the date of its own event time instead."""
+    return df.withColumn(col, F.to_date(F.col(ts_col)))
+
+
+def max_event_date(df: DataFrame, ts_col: str) -> DataFrame:
+    """One row: the latest event day of a batch (the next watermark), NULL if empty."""
+    return df.agg(F.to_date(F.max(ts_col)).alias("max_event_date"))
+
+
 def batch_partitions(df: DataFrame, col: str = "part_dt") -> DataFrame:
     """Partition values a batch will replace, with their row counts."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))

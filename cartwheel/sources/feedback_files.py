@@ -54,6 +54,19 @@ def window_start(run_date: dt.date, watermark: dt.date | None, max_days: int = 7
     return max(watermark + dt.timedelta(days=1), floor)
 
 
+def window_glob(run_date: dt.date, watermark: dt.date | None, max_days: int = 7) -> str:
+    """File-name glob of exactly the daily names a load's window reads.
+
+    Used as ``pathGlobFilter`` when reading files from storage, so only the
+    window's files are listed and opened.
+    """
+    start = window_start(run_date, watermark, max_days)
+    days = [start + dt.timedelta(days=i) for i in range((run_date - start).days + 1)]
+    if not days:
+        return "feedback_{}.csv"
+    return "feedback_{" + ",".join(d.strftime("%Y_%m_%d") for d in days) + "}.csv"
+
+
 def file_window(objects: DataFrame, run_date: dt.date, watermark: dt.date | None,
                 max_days: int = 7) -> DataFrame:
     """Objects a load must read for ``run_date``: dated from the window start

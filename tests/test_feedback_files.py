@@ -136,3 +136,15 @@ def test_files_on_storage_parse_like_objects(spark, scratch):
     strip = lambda df: sorted((r.filename, r.row_no, r.order_id, r.feedback_text, r.rating)
                               for r in df.collect())
     assert strip(from_files) == strip(from_table)
+
+
+def test_window_glob_reads_only_window_files(spark, scratch):
+    from cartwheel.sources.feedback_files import window_glob
+
+    for day in range(1, 12):
+        with open(os.path.join(scratch, f"feedback_2024_01_{day:02d}.csv"), "w") as fh:
+            fh.write("order_id\n%d\n" % day)
+    glob = window_glob(dt.date(2024, 1, 10), dt.date(2024, 1, 7), 7)
+    assert glob == "feedback_{2024_01_08,2024_01_09,2024_01_10}.csv"
+    names = sorted(r.file_name for r in read_objects(spark, scratch, glob).collect())
+    assert names == ["feedback_2024_01_08.csv", "feedback_2024_01_09.csv", "feedback_2024_01_10.csv"]
