@@ -101,21 +101,25 @@ def dedupe_feedback_first(spark: SparkSession, folder: str,
 
 
 def duplicate_feedback_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders with several feedback records across all files."""
+    """Orders with several feedback records across all files.
+
+    One aggregation over the parsed records: distinct counts of wrapped
+    values (a struct of NULL is itself a value, so NULL text counts as one)
+    share a single scan and parse.  Two records agreeing in every parsed
+    field make fewer distinct records than records.
+    """
     recs = parse_feedback(_objects(spark, folder)).where(F.col("order_id").isNotNull())
-    fields = ["order_id", "customer_id", "feedback_text", "rating", "feedback_date"]
-    per_value = recs.groupBy(*fields).agg(F.count(F.lit(1)).alias("__n"))
-    repeats = per_value.groupBy("order_id").agg(F.max("__n").alias("__max_same"))
-    texts = recs.groupBy("order_id", "feedback_text").agg(F.lit(1).alias("__t"))
-    n_texts = texts.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_distinct_texts"))
+    fields = ["customer_id", "feedback_text", "rating", "feedback_date"]
     agg = recs.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.countDistinct("object_key").alias("n_files"),
+        F.countDistinct(F.struct("feedback_text")).alias("n_distinct_texts"),
+        F.countDistinct(F.struct(*fields)).alias("__distinct_records"),
         F.min("filename").alias("first_file"), F.max("filename").alias("last_file"))
     return (agg.where(F.col("n_records") >= 2)
-            .join(n_texts, "order_id").join(repeats, "order_id")
             .select("order_id", "n_records", "n_files", "n_distinct_texts",
-                    (F.col("__max_same") >= 2).alias("exact_repeat"), "first_file", "last_file"))
+                    (F.col("__distinct_records") < F.col("n_records")).alias("exact_repeat"),
+                    "first_file", "last_file"))
 
 
 def feedback_customer_mismatch(spark: SparkSession, folder: str) -> DataFrame:
