@@ -14,6 +14,7 @@ from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK
 from cartwheel.operators.feedback import latest_feedback
 from cartwheel.operators.products import latest_product, stage_products
 from cartwheel.plans import fact as fact_plan
+from cartwheel.plans.fact import ORDER_FACT_FROM_STAGED_SQL
 from cartwheel.plans.loads import Warehouse, orders_history, read_staged
 from cartwheel.schemas import FACT
 from cartwheel.session import prepare, run_folder
@@ -135,3 +136,86 @@ def latest_order(spark: SparkSession, folder: str) -> DataFrame:
     return fact_plan.latest_order(orders).select(
         "order_id", "customer_id", "order_date", "total_amount", "status", "last_updated",
         "line_no", "product_id", "is_total_correct", "part_dt")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the fact-based reports over the staged tables,
+# registered as views staged_orders, staged_product and staged_feedback.
+
+_CURRENT_PRODUCT_SQL = """
+p AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY part_dt DESC NULLS LAST,
+      price ASC NULLS FIRST, name ASC NULLS FIRST, category ASC NULLS FIRST,
+      in_stock ASC NULLS FIRST) AS rn
+    FROM staged_product WHERE product_id IS NOT NULL) WHERE rn = 1)"""
+
+_CURRENT_FEEDBACK_SQL = """
+f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, customer_id ORDER BY
+      part_dt DESC NULLS LAST, filename ASC NULLS FIRST) AS rn
+    FROM staged_feedback) WHERE rn = 1)"""
+
+ORDER_LINES_ENRICHED_SQL = f"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+      order_date DESC NULLS LAST, part_dt DESC NULLS LAST, last_updated DESC NULLS LAST,
+      line_no ASC NULLS FIRST, product_id ASC NULLS FIRST, status DESC NULLS LAST,
+      total_amount DESC NULLS LAST, customer_id DESC NULLS LAST, quantity DESC NULLS LAST,
+      price DESC NULLS LAST) AS rn
+    FROM staged_orders) WHERE rn = 1),
+lines AS (
+  SELECT s.* FROM staged_orders s JOIN cur c ON s.order_id = c.order_id
+    AND s.customer_id IS NOT DISTINCT FROM c.customer_id
+    AND s.order_date IS NOT DISTINCT FROM c.order_date
+    AND s.total_amount IS NOT DISTINCT FROM c.total_amount
+    AND s.status IS NOT DISTINCT FROM c.status
+    AND s.last_updated IS NOT DISTINCT FROM c.last_updated
+    AND s.part_dt IS NOT DISTINCT FROM c.part_dt),
+one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, line_no, product_id ORDER BY
+      quantity DESC NULLS LAST, price DESC NULLS LAST) AS rn2
+    FROM lines) WHERE rn2 = 1),
+{_CURRENT_PRODUCT_SQL},
+{_CURRENT_FEEDBACK_SQL}
+SELECT one.order_id, one.line_no, one.product_id, one.customer_id, one.order_date, one.status,
+       one.quantity, CAST(CAST(one.quantity AS DECIMAL(20,0)) * one.price AS DECIMAL(38,2)) AS line_amount,
+       p.name AS product_name, p.category, f.rating
+FROM one LEFT JOIN p ON p.product_id = one.product_id
+LEFT JOIN f ON f.order_id = one.order_id AND f.customer_id = one.customer_id"""
+
+CATEGORY_REVENUE_MONTHLY_SQL = f"""
+WITH l AS ({ORDER_LINES_ENRICHED_SQL})
+SELECT CAST(date_trunc('month', CAST(order_date AS DATE)) AS DATE) AS month, lower(trim(category)) AS category,
+       COUNT(*) AS n_lines, COUNT(DISTINCT order_id) AS n_orders,
+       CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS quantity,
+       CAST(COALESCE(SUM(line_amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM l GROUP BY 1, 2"""
+
+TOP_PRODUCTS_MONTHLY_SQL = f"""
+WITH l AS ({ORDER_LINES_ENRICHED_SQL}),
+per AS (
+  SELECT CAST(date_trunc('month', CAST(order_date AS DATE)) AS DATE) AS month, product_id,
+         CAST(COALESCE(SUM(line_amount), 0) AS DECIMAL(38,2)) AS revenue,
+         ANY_VALUE(product_name) AS product_name
+  FROM l GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product_id ASC)
+                     AS INTEGER) AS rank FROM per)
+SELECT month, rank, product_id, product_name, revenue FROM r WHERE rank <= 10"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH fact AS ({ORDER_FACT_FROM_STAGED_SQL})
+SELECT customer_id, COUNT(*) AS n_orders, CAST(COALESCE(SUM(total_amount), 0) AS DOUBLE) AS spend,
+       MIN(order_date) AS first_order, MAX(order_date) AS last_order,
+       COUNT(*) FILTER (WHERE status = 'CANCELLED') AS n_cancelled, AVG(rating) AS avg_rating
+FROM fact GROUP BY customer_id"""
+
+RATING_BY_CATEGORY_SQL = f"""
+WITH fact AS ({ORDER_FACT_FROM_STAGED_SQL})
+SELECT lower(trim(category)) AS category, COUNT(*) AS n_orders, COUNT(rating) AS n_rated,
+       AVG(rating) AS avg_rating,
+       CASE WHEN COUNT(rating) > 0 THEN COUNT(*) FILTER (WHERE rating = 5) / COUNT(rating) END AS share_5
+FROM fact GROUP BY 1"""

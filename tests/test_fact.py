@@ -73,18 +73,36 @@ def test_stored_fact_equals_lazy_plan(spark, sf0001):
     assert stored == lazy
 
 
-def test_fact_matches_reference_sql_over_staged_tables(spark, sf001, scratch):
+def staged_views(spark, folder, scratch):
+    """Stage the standard schedule with Spark and expose it to DuckDB."""
     wh = Warehouse(scratch)
-    orders, products, feedback = fact_jobs.standard_history(spark, sf001)
+    orders, products, feedback = fact_jobs.standard_history(spark, folder)
     for df, path in ((orders, wh.orders), (products, wh.product), (feedback, wh.feedback)):
         replace_partitions(df, path)
-    fact = order_fact(*read_staged(spark, wh))
     con = duckdb.connect()
     for view, path in (("staged_orders", wh.orders), ("staged_product", wh.product),
                        ("staged_feedback", wh.feedback)):
         con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{path}/*/*.parquet', "
                     "hive_partitioning = true)")
-    cur = con.execute(ORDER_FACT_FROM_STAGED_SQL)
+    return wh, con
+
+
+def sql_rows(con, sql):
+    cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    rows = [dict(zip(cols, r)) for r in cur.fetchall()]
-    assert diff(fact, cols, rows) == ""
+    return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
+
+
+def test_fact_and_reports_match_reference_sql(spark, sf001, scratch):
+    wh, con = staged_views(spark, sf001, scratch)
+    orders, products, feedback = read_staged(spark, wh)
+    assert diff(order_fact(orders, products, feedback), *sql_rows(con, ORDER_FACT_FROM_STAGED_SQL)) == ""
+    cases = [
+        (fact_jobs.order_lines_enriched, fact_jobs.ORDER_LINES_ENRICHED_SQL),
+        (fact_jobs.category_revenue_monthly, fact_jobs.CATEGORY_REVENUE_MONTHLY_SQL),
+        (fact_jobs.top_products_monthly, fact_jobs.TOP_PRODUCTS_MONTHLY_SQL),
+        (fact_jobs.customer_order_summary, fact_jobs.CUSTOMER_ORDER_SUMMARY_SQL),
+        (fact_jobs.rating_by_category, fact_jobs.RATING_BY_CATEGORY_SQL),
+    ]
+    for job, sql in cases:
+        assert diff(job(spark, sf001), *sql_rows(con, sql)) == "", job.__name__
