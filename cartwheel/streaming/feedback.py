@@ -7,6 +7,7 @@ column expressions and therefore run unchanged on a streaming DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,13 @@ FIRST_FIELDS = ["uploaded_at", "object_key", "row_no", "customer_id", "feedback_
                 "feedback_date", "filename", "file_date"]
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def first_rows(records: DataFrame) -> DataFrame:
     """Streaming first row per order_id in stream order (NULL ids one group).
 
@@ -72,47 +80,83 @@ def stream_loaded_feedback(spark: SparkSession, out_root: str) -> DataFrame:
         "order_id", "customer_id", "feedback_text", "rating", "feedback_date", "filename", "part_dt")
 
 
-def daily_rating_updates(records: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Streaming per-day rating aggregates over rows that arrived in time.
-
-    A row counts only if its object was uploaded at most ``late_days`` after
-    the end (UTC) of its feedback day; the rule is exact per row, so state
-    holds one small row per calendar day.
-    """
+def accepted_rows(records: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Rows that count for their feedback day: a readable date, and an upload at
+    most ``late_days`` after the end (UTC) of that day."""
     day = parse_feedback_date(F.col("feedback_date"))
-    closes = F.to_timestamp(F.date_add(day, 1 + late_days))
-    accepted = (records.withColumn("feedback_day", day)
-                .where(F.col("feedback_day").isNotNull() & (F.col("uploaded_at") <= closes)))
-    rated = rating_is_valid(F.col("rating"))
-    return accepted.groupBy("feedback_day").agg(
-        F.count(F.lit(1)).alias("n_feedback"),
-        F.count(F.when(rated, 1)).alias("n_rated"),
-        F.sum(F.when(rated, F.col("rating"))).alias("rating_sum"))
+    return (records.withColumn("feedback_day", day)
+            .withColumn("closes_at", F.to_timestamp(F.date_add(day, 1 + late_days)))
+            .where(F.col("feedback_day").isNotNull() & (F.col("uploaded_at") <= F.col("closes_at"))))
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
 
+def daily_ratings_sink(out_root: str, late_days: int = LATE_DAYS):
+    """``foreachBatch`` sink of the daily rating stream.
+
+    Each micro-batch writes, under its batch id, its per-day partial counts
+    and the latest upload time it saw.  Objects arrive in upload order, so
+    once the stream has seen an upload later than a day's closing time no
+    later row can count for that day: the day is closed, and its final row
+    is written to the ``closed`` table by the batch that closed it, exactly
+    once.  Everything is keyed by batch id and read only from earlier or
+    equal batches, so a replayed batch rewrites the same rows.
+    """
+    partials_path = f"{out_root}/partials"
+    progress_path = f"{out_root}/progress"
+    closed_path = f"{out_root}/closed"
 
-def daily_updates_sink(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        spark = batch.sparkSession
+        rated = rating_is_valid(F.col("rating"))
+        partial = accepted_rows(batch, late_days).groupBy("feedback_day").agg(
+            F.count(F.lit(1)).alias("n_feedback"),
+            F.count(F.when(rated, 1)).alias("n_rated"),
+            F.sum(F.when(rated, F.col("rating"))).alias("rating_sum"))
+        _write_batch(partial, partials_path, batch_id)
+        _write_batch(batch.agg(F.max("uploaded_at").alias("seen_until")), progress_path, batch_id)
+
+        upto = F.col("batch_id") <= batch_id
+        seen_until = spark.read.parquet(progress_path).where(upto).agg(F.max("seen_until")).first()[0]
+        totals = daily_totals(spark.read.parquet(partials_path).where(upto))
+        closing = F.to_timestamp(F.date_add(F.col("feedback_day"), 1 + late_days))
+        newly = totals.where(F.lit(seen_until).isNotNull() & (closing < F.lit(seen_until)))
+        closed = _read_or_none(spark, closed_path)
+        if closed is not None:
+            earlier = closed.where(F.col("batch_id") < batch_id).select("feedback_day")
+            newly = newly.join(earlier, "feedback_day", "left_anti")
+        _write_batch(newly, closed_path, batch_id)
     return sink
 
 
+def daily_totals(partials: DataFrame) -> DataFrame:
+    """Per-day sums of the partial counts: the day's rows accepted so far."""
+    return partials.groupBy("feedback_day").agg(
+        F.sum("n_feedback").cast("bigint").alias("n_feedback"),
+        F.sum("n_rated").cast("bigint").alias("n_rated"),
+        F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).cast("double").alias("avg_rating"))
+
+
 def run_feedback_daily_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                              max_files_per_trigger: int = 1) -> None:
+                              max_files_per_trigger: int = 1, late_days: int = LATE_DAYS) -> None:
     """Aggregate every available object's rows per feedback day, resuming from ``checkpoint``."""
     records = parse_feedback(object_stream(spark, source, max_files_per_trigger),
                              extra=["uploaded_at"])
-    query = (daily_rating_updates(records).writeStream.outputMode("update")
-             .foreachBatch(daily_updates_sink(f"{out_root}/daily"))
+    query = (records.writeStream.foreachBatch(daily_ratings_sink(out_root, late_days))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def closed_days(spark: SparkSession, out_root: str) -> DataFrame:
+    """Days emitted once their lateness window closed, with their final counts."""
+    return spark.read.parquet(f"{out_root}/closed").drop("batch_id")
+
+
 def daily_ratings(spark: SparkSession, out_root: str) -> DataFrame:
-    """Final per-day aggregates: each day's newest emitted row."""
-    rows = spark.read.parquet(f"{out_root}/daily")
-    latest = first_per_key(rows, ["feedback_day"], [F.col("batch_id").desc()])
-    return latest.select("feedback_day", "n_feedback", "n_rated",
-                         F.try_divide(F.col("rating_sum"), F.col("n_rated")).cast("double")
-                         .alias("avg_rating"))
+    """Final per-day aggregates: closed days as emitted, open days as accepted so far."""
+    return daily_totals(spark.read.parquet(f"{out_root}/partials")).select(
+        "feedback_day", "n_feedback", "n_rated", "avg_rating")
