@@ -6,8 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.plans.loads import Warehouse, orders_batch, run_orders_load
-from cartwheel.plans.runs import backfill
+from cartwheel.plans.loads import EmptyInput, Warehouse, orders_batch, run_orders_load
+from cartwheel.plans.runs import backfill, daily_sales_load
 from cartwheel.sinks.partitions import append_partitions, replace_partitions
 from cartwheel.sinks.state import (
     commit_watermark,
@@ -109,3 +109,21 @@ def test_backfill_resumes_to_same_result(spark, sf0001, scratch):
         a = sorted(map(tuple, spark.read.parquet(whole.path(name)).drop("written_at").collect()), key=repr)
         b = sorted(map(tuple, spark.read.parquet(part.path(name)).drop("written_at").collect()), key=repr)
         assert a == b, name
+
+
+def test_daily_run_stops_on_failed_load(spark, sf0001, scratch):
+    wh = Warehouse(scratch)
+    with pytest.raises(EmptyInput):
+        daily_sales_load(spark, wh, sf0001, dt.date(2024, 6, 1))
+    state = {r.table_name: r.watermark for r in read_state(spark, wh.state).collect()}
+    assert "orders" in state and "feedback" not in state
+    assert not os.path.exists(wh.fact)
+
+
+def test_daily_run_commits_all_and_stores_fact(spark, sf0001, scratch):
+    wh = Warehouse(scratch)
+    fact = daily_sales_load(spark, wh, sf0001, dt.date(2024, 1, 25))
+    state = {r.table_name: r.watermark for r in read_state(spark, wh.state).collect()}
+    assert state["feedback"] == dt.date(2024, 1, 25) and state["products"] == dt.date(2024, 1, 25)
+    assert fact.count() == fact.select("order_id").distinct().count() > 0
+    assert os.path.exists(wh.fact)
