@@ -215,3 +215,90 @@ def rating_from_text(spark: SparkSession, folder: str, test_share: float = 0.2)
                         "rating")
     scored = train_and_score(texts, ["object_key", "row_no"], test_share)
     return scored.select("object_key", "row_no", "clean_text", "rating", "split", "predicted_rating")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named as the raw tables).  The parse is
+# stated with RE2 regular expressions of the same CSV grammar.
+
+PARSED_FEEDBACK_SQL = r"""
+WITH obj AS (
+  SELECT object_key, file_name,
+         regexp_replace(content, '^' || chr(65279), '') AS text
+  FROM feedback_objects
+  WHERE regexp_full_match(file_name, 'feedback_\d{4}_\d{2}_\d{2}\.csv')
+    AND try_strptime(substr(file_name, 10, 10), '%Y_%m_%d') IS NOT NULL),
+recs AS (
+  SELECT object_key, file_name,
+         list_filter(regexp_extract_all(text, '((?:[^"\r\n]|"(?:[^"]|"")*")*)(?:\r?\n|$)', 1), lambda r: r <> '') AS records
+  FROM obj),
+fielded AS (
+  SELECT object_key, file_name,
+         list_transform(regexp_extract_all(',' || records[1], ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x: trim(x)) AS header,
+         unnest(records[2:]) AS raw, generate_subscripts(records[2:], 1) AS row_no
+  FROM recs),
+vals AS (
+  SELECT *, list_transform(regexp_extract_all(',' || raw, ',("(?:[^"]|"")*"|[^,]*)', 1),
+              lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                        THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS fields
+  FROM fielded),
+typed AS (
+  SELECT object_key, file_name, row_no, header, fields,
+    CASE WHEN list_position(header, 'order_id') > 0 THEN fields[list_position(header, 'order_id')] END AS v_order_id,
+    CASE WHEN list_position(header, 'customer_id') > 0 THEN fields[list_position(header, 'customer_id')] END AS v_customer_id,
+    CASE WHEN list_position(header, 'feedback_text') > 0 THEN fields[list_position(header, 'feedback_text')] END AS v_text,
+    CASE WHEN list_position(header, 'rating') > 0 THEN fields[list_position(header, 'rating')] END AS v_rating,
+    CASE WHEN list_position(header, 'feedback_date') > 0 THEN fields[list_position(header, 'feedback_date')] END AS v_date
+  FROM vals WHERE len(fields) = len(header)),
+nulled AS (
+  SELECT object_key, file_name, row_no,
+    CASE WHEN v_order_id NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_order_id END AS o,
+    CASE WHEN v_customer_id NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_customer_id END AS c,
+    CASE WHEN v_text NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_text END AS t,
+    CASE WHEN v_rating NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_rating END AS r,
+    CASE WHEN v_date NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_date END AS d
+  FROM typed)
+SELECT object_key, file_name AS filename, CAST(row_no AS INTEGER) AS row_no,
+       CAST(strptime(substr(file_name, 10, 10), '%Y_%m_%d') AS DATE) AS file_date,
+       try_cast(o AS BIGINT) AS order_id, try_cast(c AS BIGINT) AS customer_id,
+       t AS feedback_text, try_cast(r AS DOUBLE) AS rating, d AS feedback_date
+FROM nulled"""
+
+PARSE_FEEDBACK_FILES_SQL = f"""
+SELECT object_key, filename, row_no, order_id, customer_id, feedback_text, rating, feedback_date
+FROM ({PARSED_FEEDBACK_SQL})"""
+
+CLEAN_FEEDBACK_TEXT_SQL = rf"""
+SELECT object_key, row_no, feedback_text,
+       COALESCE(regexp_replace(feedback_text, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x{{85}},.]', '', 'g'),
+                'No feedback provided') AS clean_text
+FROM ({PARSED_FEEDBACK_SQL})"""
+
+FEEDBACK_DATE_SQL = r"""CASE
+  WHEN regexp_full_match(feedback_date, '\d{4}-\d{1,2}-\d{1,2}') THEN CAST(try_strptime(feedback_date, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match(feedback_date, '\d{4}/\d{1,2}/\d{1,2}') THEN CAST(try_strptime(feedback_date, '%Y/%m/%d') AS DATE)
+  WHEN regexp_full_match(feedback_date, '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(feedback_date, '%m/%d/%Y') AS DATE)
+  WHEN regexp_full_match(feedback_date, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}')
+    THEN CAST(try_strptime(feedback_date, '%Y-%m-%d %H:%M:%S') AS DATE) END"""
+
+NORMALIZE_FEEDBACK_DATES_SQL = f"""
+SELECT object_key, row_no, feedback_date, strftime({FEEDBACK_DATE_SQL}, '%Y-%m-%d') AS feedback_date_std
+FROM ({PARSED_FEEDBACK_SQL})"""
+
+FEEDBACK_RATING_CHECK_SQL = f"""
+SELECT object_key, COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS n_valid,
+       COUNT(*) FILTER (WHERE rating IS NOT NULL AND NOT rating BETWEEN 1 AND 5) AS n_voided,
+       COUNT(*) FILTER (WHERE rating IS NULL) AS n_missing
+FROM ({PARSED_FEEDBACK_SQL}) GROUP BY object_key"""
+
+DEDUPE_FEEDBACK_FIRST_SQL = f"""
+SELECT order_id, customer_id, feedback_text, rating, feedback_date, object_key, row_no
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY file_date, object_key, row_no) AS rn
+      FROM ({PARSED_FEEDBACK_SQL})) WHERE rn = 1"""
+
+FEEDBACK_FILE_WINDOW_SQL = r"""
+SELECT object_key, file_name, CAST(strptime(substr(file_name, 10, 10), '%Y_%m_%d') AS DATE) AS file_date
+FROM feedback_objects
+WHERE regexp_full_match(file_name, 'feedback_\d{4}_\d{2}_\d{2}\.csv')
+  AND CAST(try_strptime(substr(file_name, 10, 10), '%Y_%m_%d') AS DATE) BETWEEN DATE '2024-01-10' AND DATE '2024-01-16'"""
