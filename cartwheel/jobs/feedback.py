@@ -223,17 +223,17 @@ def rating_from_text(spark: SparkSession, folder: str, test_share: float = 0.2)
 
 PARSED_FEEDBACK_SQL = r"""
 WITH obj AS (
-  SELECT object_key, file_name,
+  SELECT object_key, file_name, uploaded_at,
          regexp_replace(content, '^' || chr(65279), '') AS text
   FROM feedback_objects
   WHERE regexp_full_match(file_name, 'feedback_\d{4}_\d{2}_\d{2}\.csv')
     AND try_strptime(substr(file_name, 10, 10), '%Y_%m_%d') IS NOT NULL),
 recs AS (
-  SELECT object_key, file_name,
+  SELECT object_key, file_name, uploaded_at,
          list_filter(regexp_extract_all(text, '((?:[^"\r\n]|"(?:[^"]|"")*")*)(?:\r?\n|$)', 1), lambda r: r <> '') AS records
   FROM obj),
 fielded AS (
-  SELECT object_key, file_name,
+  SELECT object_key, file_name, uploaded_at,
          list_transform(regexp_extract_all(',' || records[1], ',("(?:[^"]|"")*"|[^,]*)', 1), lambda x: trim(x)) AS header,
          unnest(records[2:]) AS raw, generate_subscripts(records[2:], 1) AS row_no
   FROM recs),
@@ -243,7 +243,7 @@ vals AS (
                         THEN replace(substr(f, 2, length(f) - 2), '""', '"') ELSE f END) AS fields
   FROM fielded),
 typed AS (
-  SELECT object_key, file_name, row_no, header, fields,
+  SELECT object_key, file_name, uploaded_at, row_no, header, fields,
     CASE WHEN list_position(header, 'order_id') > 0 THEN fields[list_position(header, 'order_id')] END AS v_order_id,
     CASE WHEN list_position(header, 'customer_id') > 0 THEN fields[list_position(header, 'customer_id')] END AS v_customer_id,
     CASE WHEN list_position(header, 'feedback_text') > 0 THEN fields[list_position(header, 'feedback_text')] END AS v_text,
@@ -251,7 +251,7 @@ typed AS (
     CASE WHEN list_position(header, 'feedback_date') > 0 THEN fields[list_position(header, 'feedback_date')] END AS v_date
   FROM vals WHERE len(fields) = len(header)),
 nulled AS (
-  SELECT object_key, file_name, row_no,
+  SELECT object_key, file_name, uploaded_at, row_no,
     CASE WHEN v_order_id NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_order_id END AS o,
     CASE WHEN v_customer_id NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_customer_id END AS c,
     CASE WHEN v_text NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_text END AS t,
@@ -259,7 +259,7 @@ nulled AS (
     CASE WHEN v_date NOT IN ('', 'N/A', 'NA', 'NULL', 'null', 'NaN', 'nan', 'None') THEN v_date END AS d
   FROM typed)
 SELECT object_key, file_name AS filename, CAST(row_no AS INTEGER) AS row_no,
-       CAST(strptime(substr(file_name, 10, 10), '%Y_%m_%d') AS DATE) AS file_date,
+       CAST(strptime(substr(file_name, 10, 10), '%Y_%m_%d') AS DATE) AS file_date, uploaded_at,
        try_cast(o AS BIGINT) AS order_id, try_cast(c AS BIGINT) AS customer_id,
        t AS feedback_text, try_cast(r AS DOUBLE) AS rating, d AS feedback_date
 FROM nulled"""
@@ -302,3 +302,56 @@ SELECT object_key, file_name, CAST(strptime(substr(file_name, 10, 10), '%Y_%m_%d
 FROM feedback_objects
 WHERE regexp_full_match(file_name, 'feedback_\d{4}_\d{2}_\d{2}\.csv')
   AND CAST(try_strptime(substr(file_name, 10, 10), '%Y_%m_%d') AS DATE) BETWEEN DATE '2024-01-10' AND DATE '2024-01-16'"""
+
+FEEDBACK_CUSTOMER_MISMATCH_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, customer_id FROM oms_orders
+           WHERE order_id IS NOT NULL AND customer_id IS NOT NULL),
+m AS (SELECT order_id, MIN(customer_id) AS order_customer FROM o GROUP BY order_id),
+p AS ({PARSED_FEEDBACK_SQL})
+SELECT p.object_key, p.row_no, p.order_id, p.customer_id AS feedback_customer, m.order_customer
+FROM p JOIN m ON m.order_id = p.order_id
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.order_id = p.order_id AND o.customer_id = p.customer_id)"""
+
+FEEDBACK_COVERAGE_DAILY_SQL = rf"""
+WITH v AS (
+  SELECT order_id, CAST(try_strptime(order_date, '%Y-%m-%d %H:%M:%S') AS DATE) AS d FROM oms_orders
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+    AND regexp_full_match(order_date, '\d{{4}}-\d{{1,2}}-\d{{1,2}} \d{{1,2}}:\d{{1,2}}:\d{{1,2}}')),
+days AS (SELECT order_id, MIN(d) AS order_day FROM v WHERE d IS NOT NULL GROUP BY order_id),
+fb AS (SELECT DISTINCT order_id FROM ({PARSED_FEEDBACK_SQL}) WHERE order_id IS NOT NULL)
+SELECT order_day, COUNT(*) AS n_orders, COUNT(fb.order_id) AS n_with_feedback,
+       COUNT(fb.order_id) / COUNT(*) AS share
+FROM days LEFT JOIN fb ON fb.order_id = days.order_id GROUP BY order_day"""
+
+LATE_FEEDBACK_ROWS_SQL = f"""
+WITH p AS (SELECT *, {FEEDBACK_DATE_SQL} AS fd, CAST(uploaded_at AS DATE) AS up
+           FROM ({PARSED_FEEDBACK_SQL}))
+SELECT object_key, row_no, file_date, fd AS feedback_date,
+       CAST(date_diff('day', fd, file_date) AS INTEGER) AS days_late,
+       CAST(date_diff('day', file_date, up) AS INTEGER) AS upload_days_late
+FROM p WHERE fd < file_date OR up > file_date"""
+
+DUPLICATE_FEEDBACK_REPORT_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_FEEDBACK_SQL}) WHERE order_id IS NOT NULL),
+same AS (SELECT order_id, MAX(n) AS max_same FROM (
+           SELECT order_id, COUNT(*) AS n FROM p
+           GROUP BY order_id, customer_id, feedback_text, rating, feedback_date) GROUP BY order_id),
+texts AS (SELECT order_id, COUNT(*) AS n_distinct_texts FROM (
+            SELECT DISTINCT order_id, feedback_text FROM p) GROUP BY order_id),
+a AS (SELECT order_id, COUNT(*) AS n_records, COUNT(DISTINCT object_key) AS n_files,
+             MIN(filename) AS first_file, MAX(filename) AS last_file FROM p GROUP BY order_id)
+SELECT a.order_id, a.n_records, a.n_files, t.n_distinct_texts, s.max_same >= 2 AS exact_repeat,
+       a.first_file, a.last_file
+FROM a JOIN texts t USING (order_id) JOIN same s USING (order_id) WHERE a.n_records >= 2"""
+
+FEEDBACK_TEXT_LANGUAGE_MIX_SQL = rf"""
+WITH c AS (
+  SELECT CAST(date_trunc('month', file_date) AS DATE) AS month,
+         COALESCE(regexp_replace(feedback_text, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x{{85}},.]', '', 'g'),
+                  'No feedback provided') AS t
+  FROM ({PARSED_FEEDBACK_SQL})),
+s AS (SELECT month, CASE WHEN regexp_matches(t, '[\p{{Han}}\p{{Hiragana}}\p{{Katakana}}]') THEN 'cjk'
+                         WHEN regexp_matches(t, '\p{{Latin}}') THEN 'latin'
+                         WHEN regexp_matches(t, '\p{{L}}') THEN 'other' ELSE 'none' END AS script FROM c),
+n AS (SELECT month, script, COUNT(*) AS n_records FROM s GROUP BY month, script)
+SELECT month, script, n_records, n_records / SUM(n_records) OVER (PARTITION BY month) AS share FROM n"""
