@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.orders import line_amount
 from cartwheel.functions.products import category_key
-from cartwheel.jobs.feedback import staged_feedback_history
-from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK
+from cartwheel.jobs.feedback import STAGED_FEEDBACK_WEEKLY_SQL, staged_feedback_history
+from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
+from cartwheel.jobs.products import STAGED_PRODUCTS_SQL
 from cartwheel.operators.feedback import latest_feedback
 from cartwheel.operators.products import latest_product, stage_products
 from cartwheel.plans import fact as fact_plan
@@ -219,3 +220,31 @@ SELECT lower(trim(category)) AS category, COUNT(*) AS n_orders, COUNT(rating) AS
        AVG(rating) AS avg_rating,
        CASE WHEN COUNT(rating) > 0 THEN COUNT(*) FILTER (WHERE rating = 5) / COUNT(rating) END AS share_5
 FROM fact GROUP BY 1"""
+
+
+# The standard staged history stated over the raw tables, and the fact-based
+# queries over it (the same statements as above, with the staged tables as
+# common table expressions).
+def over_raw_tables(sql: str) -> str:
+    """Wrap a statement over the staged views so it runs on the raw tables."""
+    return (f"WITH staged_orders AS ({STAGED_ORDERS_STANDARD_SQL}), "
+            f"staged_product AS ({STAGED_PRODUCTS_SQL}), "
+            f"staged_feedback AS ({STAGED_FEEDBACK_WEEKLY_SQL}) "
+            f"SELECT * FROM ({sql})")
+
+
+STAGED_ORDERS_STANDARD_SQL = staged_orders_sql("2024-04-01", None)
+ORDER_FACT_SQL = over_raw_tables(ORDER_FACT_FROM_STAGED_SQL)
+ORDER_FACT_README_FORMAT_SQL = over_raw_tables(
+    "SELECT order_id, customer_id, order_date, total_amount, status, product_name, lower(category) AS category, "
+    f"price, CAST(in_stock AS INTEGER) AS in_stock, rating, feedback_text FROM ({ORDER_FACT_FROM_STAGED_SQL})")
+ORDER_LINES_ENRICHED_RAW_SQL = over_raw_tables(ORDER_LINES_ENRICHED_SQL)
+CATEGORY_REVENUE_MONTHLY_RAW_SQL = over_raw_tables(CATEGORY_REVENUE_MONTHLY_SQL)
+TOP_PRODUCTS_MONTHLY_RAW_SQL = over_raw_tables(TOP_PRODUCTS_MONTHLY_SQL)
+CUSTOMER_ORDER_SUMMARY_RAW_SQL = over_raw_tables(CUSTOMER_ORDER_SUMMARY_SQL)
+RATING_BY_CATEGORY_RAW_SQL = over_raw_tables(RATING_BY_CATEGORY_SQL)
+LATEST_PRODUCT_SQL = over_raw_tables(
+    "SELECT product_id, name, category, price, in_stock, part_dt FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY product_id ORDER BY part_dt DESC NULLS LAST, price ASC NULLS FIRST, name ASC NULLS FIRST, "
+    "category ASC NULLS FIRST, in_stock ASC NULLS FIRST) AS rn FROM staged_product WHERE product_id IS NOT NULL) "
+    "WHERE rn = 1")

@@ -355,3 +355,26 @@ s AS (SELECT month, CASE WHEN regexp_matches(t, '[\p{{Han}}\p{{Hiragana}}\p{{Kat
                          WHEN regexp_matches(t, '\p{{L}}') THEN 'other' ELSE 'none' END AS script FROM c),
 n AS (SELECT month, script, COUNT(*) AS n_records FROM s GROUP BY month, script)
 SELECT month, script, n_records, n_records / SUM(n_records) OVER (PARTITION BY month) AS share FROM n"""
+
+# Staged feedback of the weekly schedule (run dates 2024-01-09 .. 2024-04-16,
+# each watermarked by the previous run): windows are contiguous, so each file
+# date from 2024-01-02 belongs to the first run date on or after it.
+STAGED_FEEDBACK_WEEKLY_SQL = rf"""
+WITH p AS (
+  SELECT *, DATE '2024-01-09' + INTERVAL (7 * CAST(ceil(greatest(date_diff('day', DATE '2024-01-09', file_date), 0) / 7.0) AS INTEGER)) DAY AS run
+  FROM ({PARSED_FEEDBACK_SQL})
+  WHERE file_date BETWEEN DATE '2024-01-02' AND DATE '2024-04-16'),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run, order_id ORDER BY file_date, object_key, row_no) AS rn
+                     FROM p) WHERE rn = 1)
+SELECT order_id, customer_id,
+       COALESCE(regexp_replace(feedback_text, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x{{85}},.]', '', 'g'),
+                'No feedback provided') AS feedback_text,
+       CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS rating,
+       strftime({FEEDBACK_DATE_SQL}, '%Y-%m-%d') AS feedback_date,
+       filename, CAST(run AS DATE) AS part_dt
+FROM d"""
+
+LATEST_FEEDBACK_SQL = f"""
+SELECT order_id, customer_id, feedback_text, rating, feedback_date, filename, part_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id, customer_id ORDER BY part_dt DESC, filename) AS rn
+      FROM ({STAGED_FEEDBACK_WEEKLY_SQL})) WHERE rn = 1"""
