@@ -248,3 +248,24 @@ LATEST_PRODUCT_SQL = over_raw_tables(
     "PARTITION BY product_id ORDER BY part_dt DESC NULLS LAST, price ASC NULLS FIRST, name ASC NULLS FIRST, "
     "category ASC NULLS FIRST, in_stock ASC NULLS FIRST) AS rn FROM staged_product WHERE product_id IS NOT NULL) "
     "WHERE rn = 1")
+
+TWO_ORDER_LOADS_SQL = (f"SELECT * FROM ({staged_orders_sql('2024-02-01', None)}) UNION ALL "
+                       f"SELECT * FROM ({staged_orders_sql('2024-04-01', '2024-01-31')})")
+
+ORDER_FACT_AS_OF_SQL = (
+    f"WITH staged_orders AS (SELECT * FROM ({TWO_ORDER_LOADS_SQL}) WHERE part_dt <= DATE '2024-02-15'), "
+    f"staged_product AS (SELECT * FROM ({STAGED_PRODUCTS_SQL}) WHERE part_dt <= DATE '2024-02-15'), "
+    f"staged_feedback AS (SELECT * FROM ({STAGED_FEEDBACK_WEEKLY_SQL}) WHERE part_dt <= DATE '2024-02-15') "
+    "SELECT order_id, customer_id, order_date, total_amount, status, product_name, category, price, "
+    f"rating, feedback_text, in_stock FROM ({ORDER_FACT_FROM_STAGED_SQL})")
+
+LATEST_ORDER_SQL = f"""
+SELECT order_id, customer_id, order_date, total_amount, status, last_updated, line_no, product_id,
+       is_total_correct, part_dt
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
+        order_date DESC NULLS LAST, part_dt DESC NULLS LAST, last_updated DESC NULLS LAST,
+        line_no ASC NULLS FIRST, product_id ASC NULLS FIRST, status DESC NULLS LAST,
+        total_amount DESC NULLS LAST, customer_id DESC NULLS LAST, quantity DESC NULLS LAST,
+        price DESC NULLS LAST) AS rn
+      FROM ({TWO_ORDER_LOADS_SQL}))
+WHERE rn = 1"""
