@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.feedback import rating_is_valid
 from cartwheel.functions.orders import parse_order_ts
-from cartwheel.jobs.feedback import weekly_runs
+from cartwheel.jobs.feedback import FEEDBACK_DATE_SQL, PARSED_FEEDBACK_SQL, weekly_runs
 from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
+from cartwheel.jobs.products import STAGED_PRODUCTS_SQL
 from cartwheel.operators.orders import order_rejects
 from cartwheel.operators.products import validate_prices
 from cartwheel.operators.quality import check_counts, scorecard
@@ -227,3 +228,22 @@ def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         ("invalid_rating", F.col("well_formed") & rating.isNotNull() & ~rating_is_valid(rating)),
         ("missing_text", F.col("well_formed") & F.col("v_feedback_text").isNull())])
     return scorecard([orders, items, fetches, prices, feedback])
+
+INGEST_PRODUCTS_SQL = f"SELECT * FROM ({STAGED_PRODUCTS_SQL}) WHERE part_dt = DATE '2024-01-25'"
+
+ORDERS_BY_ORDER_MONTH_SQL = f"""
+SELECT * EXCLUDE (part_dt), CAST(date_trunc('month', order_date) AS DATE) AS part_month
+FROM ({staged_orders_sql('2024-04-01', None)})"""
+
+INGEST_FEEDBACK_SQL = rf"""
+WITH p AS (SELECT * FROM ({PARSED_FEEDBACK_SQL})
+           WHERE file_date BETWEEN DATE '2024-01-10' AND DATE '2024-01-16'),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY file_date, object_key, row_no) AS rn
+                     FROM p) WHERE rn = 1)
+SELECT order_id, customer_id,
+       COALESCE(regexp_replace(feedback_text, '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x{{85}},.]', '', 'g'),
+                'No feedback provided') AS feedback_text,
+       CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS rating,
+       strftime({FEEDBACK_DATE_SQL}, '%Y-%m-%d') AS feedback_date,
+       filename, DATE '2024-01-16' AS part_dt
+FROM d"""
