@@ -378,3 +378,18 @@ LATEST_FEEDBACK_SQL = f"""
 SELECT order_id, customer_id, feedback_text, rating, feedback_date, filename, part_dt
 FROM (SELECT *, row_number() OVER (PARTITION BY order_id, customer_id ORDER BY part_dt DESC, filename) AS rn
       FROM ({STAGED_FEEDBACK_WEEKLY_SQL})) WHERE rn = 1"""
+
+# Windows of the default schedule (2024-01-09 with no mark, then 2024-02-01
+# with mark 2024-01-09, seven days back at most).
+SKIPPED_FEEDBACK_FILES_SQL = r"""
+WITH o AS (
+  SELECT object_key, file_name,
+         CASE WHEN regexp_full_match(file_name, 'feedback_\d{4}_\d{2}_\d{2}\.csv')
+              THEN CAST(try_strptime(substr(file_name, 10, 10), '%Y_%m_%d') AS DATE) END AS d
+  FROM feedback_objects)
+SELECT object_key, file_name,
+       CASE WHEN d IS NULL THEN 'bad_name' WHEN d > DATE '2024-02-01' THEN 'after_last_run'
+            ELSE 'too_old' END AS reason
+FROM o
+WHERE d IS NULL OR NOT (d BETWEEN DATE '2024-01-02' AND DATE '2024-01-09'
+                        OR d BETWEEN DATE '2024-01-25' AND DATE '2024-02-01')"""
