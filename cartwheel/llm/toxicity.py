@@ -84,14 +84,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float,
     return float(weights[0]), float(weights[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior: float = 1_000.0,
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior: float = 0.1,
         min_z: float = 4.0, max_terms: int = 20_000, key: str = "doc_id", text: str = "text",
         label: str = "toxic") -> ToxicityModel:
     """Learn from at most ``max_labelled`` of the labelled documents, chosen by a hash of their id.
 
-    A token's log-odds compare its share of toxic and of other texts, both
-    smoothed by ``prior`` words drawn like all texts together (a Dirichlet
-    prior).  Tokens whose log-odds are ``min_z`` standard errors above zero mark
+    A token's log-odds compare how common it is in toxic and in other texts,
+    once per text, both smoothed by the counts of all texts times ``prior`` (a
+    Dirichlet prior).  Tokens whose log-odds are ``min_z`` standard errors above zero mark
     toxic texts; at most ``max_terms``, the surest, are kept.  Copies of a text
     count once.  Without toxic labels every text scores near zero.
     """
@@ -105,7 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior: f
         for batch in batches:
             counts: dict[bytes, list[int]] = {}
             for data, toxic in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
-                for word in words(data):
+                for word in set(words(data)):
                     counts.setdefault(word, [0, 0])[bool(toxic)] += 1
             clean, toxic = zip(*counts.values()) if counts else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(clean, pa.int64()),
@@ -118,9 +118,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior: f
     if not clean or not toxic:
         terms.unpersist()
         return ToxicityModel()
-    expected = prior * (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    added, expected = prior * (clean + toxic), prior * (F.col("clean") + F.col("toxic"))
     in_toxic, in_clean = F.col("toxic") + expected, F.col("clean") + expected
-    odds = (F.log(in_toxic / (toxic + prior - in_toxic)) - F.log(in_clean / (clean + prior - in_clean)))
+    odds = (F.log(in_toxic / (toxic + added - in_toxic)) - F.log(in_clean / (clean + added - in_clean)))
     marked = (terms.select("term", "clean", "toxic", odds.alias("odds"),
                            (odds / F.sqrt(1 / in_toxic + 1 / in_clean)).alias("z"))
               .where(F.col("z") >= min_z).orderBy(F.desc("z"), "term").limit(max_terms).collect())
@@ -129,7 +129,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, prior: f
     if not marked:
         return model
     # Under chance, words come as in clean texts (with the prior's share of each marked one).
-    share = np.array([(r.clean + prior * (r.clean + r.toxic) / (clean + toxic)) / (clean + prior) for r in marked])
+    share = np.array([(r.clean + prior * (r.clean + r.toxic)) / (clean + added) for r in marked])
     gain = np.array([r.odds for r in marked])
     low, high = 0.0, 50.0
     for _ in range(60):  # the rate at which the expected exponential score is one
