@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontaminate, packing, secrets, simhash, toxicity
+from cartwheel.llm import decontaminate, extract, language, packing, secrets, simhash, toxicity, warc
 from cartwheel.llm.common import fold, table
+from cartwheel.session import run_folder
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +64,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of 2048 tokens."""
     packed = packing.pack(table(spark, folder, "documents"), size=2048, keep_ids=False)
     return packed.drop("ids").withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract.extract(table(spark, folder, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    model = language.fit(docs.where(fold("doc_id", 4) != 2))
+    return language.identify(docs, model).select(
+        F.col("id").alias("doc_id"), (fold("id", 4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every web page to WARC archives that store repeats once, and list the records read back."""
+    warc.write_archives(table(spark, folder, "pages"), path := run_folder(spark, "archives"), min_bytes=100)
+    return warc.read_archives(spark, path).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
