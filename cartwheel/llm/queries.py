@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontaminate, extract, language, packing, secrets, simhash, toxicity, warc
+from cartwheel.llm import (decontaminate, extract, language, neighbours, packing, perplexity, secrets, simhash, toxicity,
+                           warc)
 from cartwheel.llm.common import fold, table
 from cartwheel.session import run_folder
 
@@ -85,3 +86,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(table(spark, folder, "pages"), path := run_folder(spark, "archives"), min_bytes=100)
     return warc.read_archives(spark, path).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, learned from nine tenths of them."""
+    docs = table(spark, folder, "documents")
+    model = perplexity.fit(docs.where(fold("doc_id", 10) != 0))
+    return perplexity.score(docs, model).select(
+        F.col("id").alias("doc_id"), (fold("id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), count=20).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score")
