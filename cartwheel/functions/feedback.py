@@ -16,10 +16,10 @@ NO_FEEDBACK_TEXT = "No feedback provided"
 # Accepted feedback date layouts, tried in this order; fields are one or two
 # digits and the year four: year-month-day, year/month/day, month/day/year,
 # year-month-day hour:minute:second.
-DATE_YMD_DASH = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-DATE_YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
-DATE_MDY_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-DATE_YMD_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+DATE_YMD_DASH = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+DATE_YMD_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
+DATE_MDY_SLASH = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+DATE_YMD_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 RATING_MIN = 1.0
 RATING_MAX = 5.0

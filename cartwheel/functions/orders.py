@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The only order timestamp layout accepted: year-month-day hour:minute:second,
 # four-digit year, one- or two-digit other fields, one space between date and time.
-ORDER_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+ORDER_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 
 
 def parse_order_ts(c: Column) -> Column:

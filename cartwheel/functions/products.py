@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwheel.functions.numbers import number_value
+
 
 def price_value(price_text: Column) -> Column:
     """The numeric value of a JSON price rendered as text.
@@ -12,8 +14,7 @@ def price_value(price_text: Column) -> Column:
     JSON numbers and numeric strings give their value; booleans, words,
     'NaN' and NULL give NULL.
     """
-    num = price_text.try_cast("double")
-    return F.when(~F.isnan(num), num)
+    return number_value(price_text)
 
 
 def valid_price(price_text: Column) -> Column:

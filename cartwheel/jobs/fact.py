@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.orders import line_amount
+from cartwheel.functions.orders import line_amount, standard_status
 from cartwheel.functions.products import category_key
 from cartwheel.jobs.feedback import STAGED_FEEDBACK_WEEKLY_SQL, staged_feedback_history
 from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
@@ -120,6 +120,36 @@ def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("rating").cast("double").alias("avg_rating"))
 
 
+def customer_ltv_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative spend of customers by the month of their first order.
+
+    One row per cohort and month in which it ordered, with the cohort's whole
+    size, its active customers, and its spend in and up to that month.
+    """
+    orders = order_fact_frame(spark, folder).groupBy("customer_id", F.trunc(F.to_date("order_date"), "month").alias("order_month")).agg(
+        F.coalesce(F.sum("total_amount"), F.lit(0)).alias("spend"))
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    monthly = orders.withColumn("cohort_month", first).groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("n_active"), F.sum("spend").alias("spend"))
+    # From here on there is one row per pair of months.
+    cohort = Window.partitionBy("cohort_month").orderBy("order_month")
+    total = F.sum("spend").over(cohort)
+    size = F.first("n_active").over(cohort)
+    return monthly.select("cohort_month", "order_month", size.alias("n_customers"), "n_active",
+                          F.col("spend").cast("double").alias("spend"), total.cast("double").alias("cumulative_spend"),
+                          (total.cast("double") / size).alias("spend_per_customer"))
+
+
+def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each product's orders that were returned; an order counts once per product."""
+    lines = order_lines_enriched(spark, folder).groupBy("product_id", "order_id").agg(
+        F.max("product_name").alias("product_name"),
+        F.max(F.coalesce(standard_status(F.col("status")) == "RETURNED", F.lit(False)).cast("int")).alias("returned"))
+    return lines.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"), F.count(F.lit(1)).alias("n_orders"), F.sum("returned").alias("n_returned"),
+        F.avg("returned").alias("return_rate"))
+
+
 def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Average rating, rating count and share of fives per product category."""
     fact = order_fact_frame(spark, folder)

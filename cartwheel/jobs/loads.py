@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ from cartwheel.sources.catalogue import flatten_payloads, with_fetch_status
 from cartwheel.sources.feedback_files import (
     corrupt_reason,
     dated_objects,
-    parse_feedback,
     split_records,
     with_values,
 )
@@ -167,10 +167,12 @@ def backfill_loads(spark: SparkSession, folder: str, first: dt.date = dt.date(20
 
 
 def conform_to_warehouse_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed feedback records cast to the staged feedback table's schema."""
-    recs = parse_feedback(tables.feedback_objects(prepare(spark), folder))
-    staged = recs.withColumn("part_dt", F.lit(None))
-    return conform_types(conform_types(staged), STAGED_FEEDBACK)
+    """All four raw tables cast to the warehouse's types, in one batch with the name of each row's table."""
+    prepare(spark)
+    batches = [conform_types(read(spark, folder)).withColumn("source_table", F.lit(name)) for name, read in (
+        ("oms_orders", tables.oms_orders), ("oms_order_items", tables.oms_order_items),
+        ("product_responses", tables.product_responses), ("feedback_objects", tables.feedback_objects))]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
 # ---------------------------------------------------------------------------

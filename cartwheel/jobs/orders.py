@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.orders import line_amount_or_zero, parse_order_ts, standard_status, to_utc
 from cartwheel.operators import orders as ops
-from cartwheel.operators.approx import approx_distinct_exact_small, approx_quantiles, heavy_hitters
+from cartwheel.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
 from cartwheel.plans.loads import orders_batch
 from cartwheel.session import prepare
 from cartwheel.sources import tables
@@ -117,10 +117,9 @@ def next_orders_watermark(spark: SparkSession, folder: str,
 
 def late_arriving_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written after a next-morning daily load by order date had run."""
-    valid = ops.valid_orders(_orders(spark, folder))
-    pairs = valid.groupBy("order_id", "last_updated").agg(F.max("order_date").alias("order_date"))
     lag = F.datediff(F.to_date("last_updated"), F.to_date("order_date"))
-    return (pairs.where(lag > 1)
+    late = ops.valid_orders(_orders(spark, folder)).where(lag > 1)
+    return (late.groupBy("order_id", "last_updated").agg(F.max("order_date").alias("order_date"))
             .select("order_id", "order_date", "last_updated", lag.cast("int").alias("lag_days")))
 
 
@@ -178,10 +177,9 @@ def status_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Sketch-estimated distinct buyers per order day, exact on small days."""
+    """Sketch-estimated distinct buyers per order day."""
     cur = ops.current_orders_for_reports(_orders(spark, folder))
-    return approx_distinct_exact_small(cur, ["order_day"], "customer_id",
-                                       out="approx_customers")
+    return approx_distinct(cur, ["order_day"], "customer_id", out="approx_customers")
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

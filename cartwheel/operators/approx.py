@@ -8,27 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_exact_small(df: DataFrame, group: Sequence[str], col: str,
-                                rsd: float = 0.01, exact_below: int = 1000,
-                                out: str = "approx_count") -> DataFrame:
-    """Distinct count per group: a HyperLogLog++ sketch, exact for small groups.
-
-    Every group gets a sketch estimate (mergeable partial aggregates, one pass).
-    Groups whose estimate is under ``exact_below`` are recounted exactly from
-    their distinct (group, value) pairs, which number fewer than a few
-    thousand per such group, so small groups are exact and large ones carry
-    the sketch's relative error (``rsd``).
+def approx_distinct(df: DataFrame, group: Sequence[str], col: str, log_entries: int = 14,
+                    out: str = "approx_count") -> DataFrame:
+    """Distinct non-null values per group, from one Theta sketch of ``2 ** log_entries`` entries each.
+
+    The sketches are merged from one partial sketch per task and group.  They
+    are exact until they are full, and off by about 1 % beyond.
     """
-    keys = list(group)
-    present = df.where(F.col(col).isNotNull())
-    sketch = present.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("__est"))
-    small = sketch.where(F.col("__est") < exact_below).select(*keys)
-    pairs = present.select(*keys, col).join(small, keys, "left_semi")
-    exact = pairs.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("__exact"))
-    all_groups = df.select(*keys).distinct()
-    return (all_groups.join(sketch, keys, "left").join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("__exact"), F.col("__est"), F.lit(0))
-                    .cast("bigint").alias(out)))
+    sketch = F.theta_sketch_agg(F.col(col), F.lit(log_entries))
+    return df.groupBy(*group).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(out))
 
 
 def approx_quantiles(df: DataFrame, group: Sequence[str], col: str,

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from cartwheel.operators.feedback import assign_loads, load_schedule, stage_feedback
 from cartwheel.operators.orders import after_watermark, stage_order_lines, standardize_status, valid_orders
 from cartwheel.operators.products import stage_products
 from cartwheel.schemas import STAGED_FEEDBACK, STAGED_ORDERS, STAGED_PRODUCT
+from cartwheel.session import read_if_written
 from cartwheel.sinks.partitions import replace_partitions
 from cartwheel.sinks.state import commit_watermark
 from cartwheel.sources.catalogue import fetch_failures
@@ -35,8 +35,14 @@ from cartwheel.sources.feedback_files import (
 # ----------------------------------------------------------------- batches
 def orders_batch(orders: DataFrame, items: DataFrame, run_date: dt.date,
                  watermark: dt.date | None) -> DataFrame:
-    """Staged order lines of one load: validated headers after the mark × lines."""
+    """Staged order lines of one load: validated headers after the mark × lines.
+
+    An increment only needs the lines of its own orders, so all others are
+    dropped before the lines are shuffled and totalled.
+    """
     headers = standardize_status(after_watermark(valid_orders(orders), watermark))
+    if watermark is not None:
+        items = items.join(headers.select("order_id"), "order_id", "left_semi")
     return stage_order_lines(headers, items, run_date)
 
 
@@ -200,8 +206,6 @@ def read_staged(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFram
     out = []
     for path, schema in ((wh.orders, STAGED_ORDERS), (wh.product, STAGED_PRODUCT),
                          (wh.feedback, STAGED_FEEDBACK)):
-        try:
-            out.append(spark.read.schema(schema).parquet(path).select(*schema.names))
-        except AnalysisException:
-            out.append(spark.createDataFrame([], schema))
+        stored = read_if_written(spark, path, schema)
+        out.append(spark.createDataFrame([], schema) if stored is None else stored)
     return out[0], out[1], out[2]

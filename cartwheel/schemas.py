@@ -115,16 +115,17 @@ def warehouse_type(dt: T.DataType) -> T.DataType:
     """The warehouse type a column lands as.
 
     The warehouse knows five types: integer, float, string, boolean and
-    timestamp.  Dates and zone-free times keep their own time types, decimals
-    keep their exact type, and anything else is stored as text.
+    timestamp.  Decimals become floats, dates and zone-free times timestamps,
+    and anything else is stored as text.
     """
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return T.LongType() if not isinstance(dt, T.IntegerType) else dt
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
+    if isinstance(dt, T.IntegralType):
+        return T.LongType()
+    if isinstance(dt, (T.FractionalType, T.DecimalType)):
         return T.DoubleType()
-    if isinstance(dt, (T.DecimalType, T.StringType, T.BooleanType, T.DateType,
-                       T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dt, T.BooleanType):
         return dt
+    if isinstance(dt, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return T.TimestampType()
     return T.StringType()
 
 

@@ -2,10 +2,10 @@
 
 A successful body is JSON in one of three shapes: an array of product
 records, a column-oriented object (column -> index text -> value) or one
-record.  Validity and shape come from ``try_parse_json`` (VARIANT); field
-values come from ``from_json`` with ``price`` read as text, which keeps the
-number as written (``-1.0`` stays ``-1.0``) and leaves validation to a
-per-row numeric check.
+record.  Validity and shape come from JSON functions without a size limit.
+Field values come from ``from_json``, with numbers given as ``price`` quoted
+before, which keeps them as written (``1.10`` stays ``1.10``) and leaves
+validation to a per-row numeric check.
 """
 
 from __future__ import annotations
@@ -23,17 +23,27 @@ PRODUCT_FIELDS = ["product_id", "name", "category", "price", "in_stock"]
 
 def body_shape(body: Column) -> Column:
     """'array', 'columns', 'record' or NULL when the body is not usable JSON."""
-    v = F.try_parse_json(body)
-    is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
+    is_array = F.json_array_length(body).isNotNull() & body.rlike(r"\]\s*\z")
+    is_object = F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*\z")
     is_columns = F.lit(False)
     for name in PRODUCT_FIELDS:
-        is_columns = is_columns | F.try_variant_get(v, f"$.{name}", "map<string,variant>").isNotNull()
-    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+        is_columns = is_columns | F.json_object_keys(F.get_json_object(body, f"$.{name}")).isNotNull()
+    is_columns = is_object & is_columns
     return (F.when(is_array, F.lit("array"))
             .when(is_columns, F.lit("columns"))
             .when(is_object, F.lit("record")))
 
 
+def _quoted_prices(body: Column) -> Column:
+    """The body with each number given as a price in quotes, so that parsing keeps its digits."""
+    return F.regexp_replace(body, r'("price"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+
+
+def _quoted_numbers(body: Column) -> Column:
+    """The body with the numbers of all index-to-value objects in quotes."""
+    return F.regexp_replace(body, r'("\d+"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+
+
 def with_fetch_status(responses: DataFrame) -> DataFrame:
     """Add ``shape`` and ``reason`` (``http_<status>``, ``bad_json`` or NULL when usable)."""
     shaped = responses.withColumn(
@@ -70,26 +80,27 @@ def flatten_payloads(responses: DataFrame, keep: list[str] | None = None) -> Dat
     usable = with_fetch_status(responses).where(F.col("reason").isNull())
 
     arrays = (usable.where(F.col("shape") == "array")
-              .select(*keep, F.inline(F.from_json("body", ARRAY_SCHEMA))))
+              .select(*keep, F.inline(F.from_json(_quoted_prices(F.col("body")), ARRAY_SCHEMA))))
     records = (usable.where(F.col("shape") == "record")
-               .select(*keep, F.from_json("body", RECORD_SCHEMA).alias("r"))
+               .select(*keep, F.from_json(_quoted_prices(F.col("body")), RECORD_SCHEMA).alias("r"))
                .select(*keep, *[F.col(f"r.{c}").alias(c) for c in PRODUCT_FIELDS]))
 
     v = F.try_parse_json(F.col("body"))
     cols = (usable.where(F.col("shape") == "columns")
             .select(*keep, F.from_json("body", COLUMNS_SCHEMA).alias("m"),
+                    F.from_json(_quoted_numbers(F.col("body")), "price map<string,string>").alias("written"),
                     F.try_variant_get(v, "$.in_stock", "map<string,variant>").alias("stock")))
     empty = F.array().cast("array<string>")
     keys = F.array_distinct(F.concat(
         *[F.coalesce(F.map_keys(F.col(f"m.{c}")), empty) for c in ["product_id", "name", "category", "price"]],
         F.coalesce(F.map_keys(F.col("stock")), empty)))
     stock_value = F.element_at(F.col("stock"), F.col("idx"))
-    columns = (cols.select(*keep, "m", "stock", F.explode(keys).alias("idx"))
+    columns = (cols.select(*keep, "m", "written", "stock", F.explode(keys).alias("idx"))
                .select(*keep,
                        F.element_at(F.col("m.product_id"), F.col("idx")).alias("product_id"),
                        F.element_at(F.col("m.name"), F.col("idx")).alias("name"),
                        F.element_at(F.col("m.category"), F.col("idx")).alias("category"),
-                       F.element_at(F.col("m.price"), F.col("idx")).alias("price"),
+                       F.element_at(F.col("written.price"), F.col("idx")).alias("price"),
                        F.when(F.schema_of_variant(stock_value) == "BOOLEAN",
                               F.try_variant_get(stock_value, "$", "boolean")).alias("in_stock")))
 

@@ -15,8 +15,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.numbers import number_value
+
 # Name of a daily feedback object: feedback_YYYY_MM_DD.csv, nothing else.
-FILE_NAME_PATTERN = r"^feedback_(\d{4})_(\d{2})_(\d{2})\.csv$"
+FILE_NAME_PATTERN = r"^feedback_(\d{4})_(\d{2})_(\d{2})\.csv(?![\s\S])"
 
 # Field values that mean "missing".
 MISSING_TOKENS = ["", "N/A", "NA", "NULL", "null", "NaN", "nan", "None"]
@@ -24,12 +26,14 @@ MISSING_TOKENS = ["", "N/A", "NA", "NULL", "null", "NaN", "nan", "None"]
 # Columns of a feedback record, in staged order.
 FEEDBACK_COLUMNS = ["order_id", "customer_id", "feedback_text", "rating", "feedback_date"]
 
-# One CSV record: unquoted runs or quoted sections (which may hold line
-# breaks), ended by a line break or the end of the text.  Possessive
-# quantifiers keep the regex engine from backtracking on long texts.
-_RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)(?:\r?\n|$)'
+# The text of one field.  Only a quote at its start opens a quoted section,
+# which may hold commas and line breaks; any other quote is a plain character.
+# Possessive quantifiers keep the regex engine from backtracking on long texts.
+_VALUE = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+# One CSV record: fields joined by commas, ended by a line break or the end of the text.
+_RECORD = rf'({_VALUE}(?:,{_VALUE})*+)(?:\r\n|\r|\n|\z)'
 # One field, preceded by a comma (a comma is prepended to every record).
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_FIELD = rf',({_VALUE})'
 
 
 def file_date(file_name: Column) -> Column:
@@ -79,9 +83,10 @@ def file_window(objects: DataFrame, run_date: dt.date, watermark: dt.date | None
 
 def _unquote(field: Column) -> Column:
     """Strip the quotes of a quoted field and undo doubled quotes inside it."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    pattern = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
+    inner, rest = (F.regexp_extract(field, pattern, i) for i in (1, 2))
+    quoted = field.startswith('"') & field.rlike(pattern)
+    return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
 
 
 def _fields(record: Column) -> Column:
@@ -110,7 +115,7 @@ def split_records(objects: DataFrame) -> DataFrame:
 
 def _field_value(name: str) -> Column:
     idx = F.array_position(F.col("header"), name).cast("int")
-    value = F.when(idx > 0, F.element_at(F.col("fields"), F.greatest(idx, F.lit(1))))
+    value = F.when(idx > 0, F.try_element_at(F.col("fields"), F.greatest(idx, F.lit(1))))
     return F.when(~value.isin(MISSING_TOKENS), value)
 
 
@@ -127,7 +132,7 @@ def corrupt_reason() -> Column:
     """First failing check of a record, NULL for a well-formed record."""
     def bad(name: str, to: str) -> Column:
         v = F.col(f"v_{name}")
-        return v.isNotNull() & v.try_cast(to).isNull()
+        return v.isNotNull() & (number_value(v) if to == "double" else v.try_cast(to)).isNull()
     return (F.when(~F.col("well_formed"), F.lit("field_count"))
             .when(bad("order_id", "bigint"), F.lit("bad_order_id"))
             .when(bad("customer_id", "bigint"), F.lit("bad_customer_id"))
@@ -139,7 +144,7 @@ def typed_columns() -> list[Column]:
         F.col("v_order_id").try_cast("bigint").alias("order_id"),
         F.col("v_customer_id").try_cast("bigint").alias("customer_id"),
         F.col("v_feedback_text").alias("feedback_text"),
-        F.col("v_rating").try_cast("double").alias("rating"),
+        number_value(F.col("v_rating")).alias("rating"),
         F.col("v_feedback_date").alias("feedback_date"),
     ]
 

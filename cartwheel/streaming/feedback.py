@@ -7,10 +7,10 @@ column expressions and therefore run unchanged on a streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import read_if_written
 from cartwheel.functions.feedback import parse_feedback_date, rating_is_valid
 from cartwheel.operators.dedupe import first_per_key
 from cartwheel.operators.feedback import clean_feedback
@@ -31,13 +31,6 @@ FIRST_FIELDS = ["uploaded_at", "object_key", "row_no", "customer_id", "feedback_
                 "feedback_date", "filename", "file_date"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def first_rows(records: DataFrame) -> DataFrame:
     """Streaming first row per order_id in stream order (NULL ids one group).
 
@@ -125,7 +118,7 @@ def daily_ratings_sink(out_root: str, late_days: int = LATE_DAYS):
         totals = daily_totals(spark.read.parquet(partials_path).where(upto))
         closing = F.to_timestamp(F.date_add(F.col("feedback_day"), 1 + late_days))
         newly = totals.where(F.lit(seen_until).isNotNull() & (closing < F.lit(seen_until)))
-        closed = _read_or_none(spark, closed_path)
+        closed = read_if_written(spark, closed_path)
         if closed is not None:
             earlier = closed.where(F.col("batch_id") < batch_id).select("feedback_day")
             newly = newly.join(earlier, "feedback_day", "left_anti")

@@ -15,10 +15,10 @@ loses nor double-counts a change.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.session import read_if_written
 from cartwheel.functions.orders import parse_order_ts, standard_status
 from cartwheel.schemas import OMS_ORDERS
 
@@ -35,13 +35,6 @@ def current_version_updates(changes: DataFrame) -> DataFrame:
     return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def current_table(spark: SparkSession, updates_path: str, before_batch: int | None = None,
                   keys: DataFrame | None = None) -> DataFrame | None:
     """Current orders: the newest batch's row per order_id.
@@ -49,7 +42,7 @@ def current_table(spark: SparkSession, updates_path: str, before_batch: int | No
     ``keys`` restricts the lookup to some orders before the window runs, so a
     micro-batch ranks only the history of the orders it changed.
     """
-    updates = _read_or_none(spark, updates_path)
+    updates = read_if_written(spark, updates_path)
     if updates is None:
         return None
     if before_batch is not None:
