@@ -204,7 +204,7 @@ def search(blocks: DataFrame, queries: DataFrame, dims: int, k: int, width: int,
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, degree: int = 40, planes: int = 12, block: int = 512,
-            steps: int = 2, width: int = 24, hops: int = 3, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+            steps: int = 3, width: int = 48, hops: int = 4, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id, rank, id, score``: the ``count`` rows of the largest inner product with each query.
 
     ``queries`` lists keys of rows of ``vectors``; a query isn't among its own
@@ -217,7 +217,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, degree: int
     ids, which are all that any query can return.  The graph has ``degree``
     neighbours a node: it starts from blocks of ``block`` vectors on the same
     sides of random planes, ``planes`` times, and ``steps`` steps of NN-descent
-    improve it.  The search begins at the query's own node.
+    improve it.  The search begins at the query's own node and visits up to
+    ``width`` more nodes in each further hop.
     """
     x = F.col(vector).cast("array<double>")
     rows = vectors.select(F.col(key).cast("long").alias("id"), x.alias("vector")).where(
@@ -251,7 +252,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, degree: int
     asked = stored(rows.join(wanted, F.col("id") == F.col("query_id")).select("query_id", "vector")
                    .join(same.select("id", "vector"), "vector").select("query_id", "id"), "queries")
     nodes = asked.select("id").distinct()
-    found = search(blocks, codes.join(nodes, "id"), width_of, 2 * count, width, hops)
+    found = search(blocks, codes.join(nodes, "id"), width_of, 2 * max(count, width), width, hops)
     near = found.select("id", F.explode("near").alias("node")).union(nodes.select("id", F.col("id").alias("node"))).distinct()
     score = F.aggregate(F.zip_with("vector", "other", lambda a, b: a * b), F.lit(0.0), lambda t, c: t + c)
     scored = (near.join(same.select(F.col("id").alias("node"), "ids", F.col("vector").alias("other")), "node")
