@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import count
@@ -36,6 +37,7 @@ class TokenCache(dict):
 
     def __init__(self, encoding: tiktoken.Encoding, limit: int = 200_000):
         self.encoding, self.limit = encoding, limit
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
@@ -45,14 +47,15 @@ class TokenCache(dict):
             return self.plain(text)
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def __missing__(self, word: str) -> bytes | None:
         if not word or word[0].isspace():
             return None
-        ids = self.plain(" " + word)
+        ids = self.older.get(word) or self.plain(" " + word)
         if len(word) <= 64:
-            if len(self) >= self.limit:
+            if 2 * len(self) >= self.limit:  # words in use come back from the older half
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
