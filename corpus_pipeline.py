@@ -27,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and those without id."""
     groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return _without(docs, groups.where("id != component")).dropDuplicates(["doc_id"])
+    return _without(docs, groups.where("id != component"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
