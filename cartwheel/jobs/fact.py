@@ -18,7 +18,7 @@ from cartwheel.plans import fact as fact_plan
 from cartwheel.plans.fact import ORDER_FACT_FROM_STAGED_SQL
 from cartwheel.plans.loads import Warehouse, orders_history, read_staged
 from cartwheel.schemas import FACT
-from cartwheel.session import prepare, run_folder
+from cartwheel.session import prepare, read_or_empty, run_folder
 from cartwheel.sinks.partitions import overwrite_table, replace_partitions
 from cartwheel.sources import tables
 
@@ -55,7 +55,7 @@ def order_fact(spark: SparkSession, folder: str) -> DataFrame:
     replace_partitions(feedback, wh.feedback)
     fact = fact_plan.order_fact(*read_staged(spark, wh))
     overwrite_table(fact, wh.fact)
-    return spark.read.schema(FACT).parquet(wh.fact)
+    return read_or_empty(spark, wh.fact, FACT)
 
 
 def order_fact_as_of(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 2, 15)) -> DataFrame:

@@ -27,7 +27,8 @@ from cartwheel.plans.loads import (
 )
 from cartwheel.schemas import STAGED_FEEDBACK, STAGED_ORDERS, STAGED_PRODUCT, conform_types
 from cartwheel.session import prepare, run_folder
-from cartwheel.sinks.partitions import append_partitions, batch_partitions, replace_partitions
+from cartwheel.sinks.partitions import (append_partitions, batch_partitions, create_partitioned, replace_partitions,
+                                        stamp_event_date)
 from cartwheel.sinks.state import effective_watermarks, marks_from_records, read_state
 from cartwheel.sources import tables
 from cartwheel.sources.catalogue import flatten_payloads, with_fetch_status
@@ -39,8 +40,10 @@ from cartwheel.sources.feedback_files import (
 )
 
 
-def _wh(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse(run_folder(prepare(spark), name))
+def _wh(spark: SparkSession, name: str, warehouse: str | None = None) -> Warehouse:
+    """The warehouse in the folder ``warehouse``, or a new one for this run."""
+    prepare(spark)
+    return Warehouse(warehouse or run_folder(spark, name))
 
 
 def _raw(spark: SparkSession, folder: str):
@@ -98,33 +101,28 @@ def append_load_partition(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(spark, "orders", STAGED_ORDERS).select(*STAGED_ORDERS.names)
 
 
-def _by_order_day(spark: SparkSession, folder: str) -> DataFrame:
-    orders, items = _raw(spark, folder)
-    batch = orders_batch(orders, items, SECOND_LOAD, None)
-    return batch.withColumn("part_dt", F.to_date("order_date"))
+def _full_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return orders_batch(*_raw(spark, folder), SECOND_LOAD, None)
 
 
 def orders_by_order_date(spark: SparkSession, folder: str) -> DataFrame:
     """Staged lines partitioned by the order's own day, one partition per day."""
     wh = _wh(spark, "orders_by_order_date")
-    replace_partitions(_by_order_day(prepare(spark), folder), wh.orders)
+    create_partitioned(_full_batch(spark, folder), wh.orders, "order_date", "DAY", "part_dt")
     return wh.read(spark, "orders", STAGED_ORDERS).select(*STAGED_ORDERS.names)
 
 
 def orders_by_order_month(spark: SparkSession, folder: str) -> DataFrame:
     """Staged lines partitioned by the first day of the order month."""
     wh = _wh(spark, "orders_by_order_month")
-    orders, items = _raw(spark, folder)
-    batch = (orders_batch(orders, items, SECOND_LOAD, None).drop("part_dt")
-             .withColumn("part_month", F.trunc(F.to_date("order_date"), "month")))
-    replace_partitions(batch, wh.orders, ["part_month"])
+    create_partitioned(_full_batch(spark, folder).drop("part_dt"), wh.orders, "order_date", "MONTH", "part_month")
     cols = [c for c in STAGED_ORDERS.names if c != "part_dt"] + ["part_month"]
     return spark.read.parquet(wh.orders).select(*cols)
 
 
 def batch_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Partition dates the order-day batch will replace, with row counts."""
-    return batch_partitions(_by_order_day(prepare(spark), folder), "part_dt")
+    return batch_partitions(stamp_event_date(_full_batch(prepare(spark), folder), "order_date"), "part_dt")
 
 
 def order_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,23 +145,31 @@ def commit_watermarks(spark: SparkSession, folder: str,
                       feedback_runs: Sequence[dt.date] | None = None) -> DataFrame:
     """Run the order and weekly feedback schedules and return the state they left."""
     wh = _wh(spark, "commit_watermarks")
-    runs.run_schedule(spark, wh, folder, order_runs, feedback_runs or weekly_runs())
+    runs.run_schedule(spark, wh, tables.recorded(spark, folder), order_runs, feedback_runs or weekly_runs())
     return read_state(spark, wh.state).select("table_name", "run_date", "watermark")
 
 
-def daily_sales_load(spark: SparkSession, folder: str,
-                     run_date: dt.date = dt.date(2024, 1, 25)) -> DataFrame:
-    """All three loads for one run date from the recorded marks, then the fact."""
-    wh = _wh(spark, "daily_sales_load")
+def daily_sales_load(spark: SparkSession, folder: str, run_date: dt.date = dt.date(2024, 1, 25),
+                     warehouse: str | None = None) -> DataFrame:
+    """All three loads for one run date from the recorded marks, then the fact.
+
+    Runs that name the same ``warehouse`` folder add to one history, each from
+    the marks that those before it left there.
+    """
+    wh = _wh(spark, "daily_sales_load", warehouse)
     seed = marks_from_records(tables.load_marks(spark, folder))
-    return runs.daily_sales_load(spark, wh, folder, run_date, seed)
+    return runs.daily_sales_load(spark, wh, tables.recorded(spark, folder), run_date, seed)
 
 
 def backfill_loads(spark: SparkSession, folder: str, first: dt.date = dt.date(2024, 1, 5),
-                   last: dt.date = dt.date(2024, 4, 16)) -> DataFrame:
-    """Replay the daily loads over a range of run dates, resumable, then the fact."""
-    wh = _wh(spark, "backfill_loads")
-    return runs.backfill(spark, wh, folder, first, last)
+                   last: dt.date = dt.date(2024, 4, 16), warehouse: str | None = None) -> DataFrame:
+    """Replay the daily loads over a range of run dates, then the fact.
+
+    A run that was stopped goes on where it was when it is started again with
+    the same ``warehouse`` folder.
+    """
+    wh = _wh(spark, "backfill_loads", warehouse)
+    return runs.backfill(spark, wh, tables.recorded(spark, folder), first, last)
 
 
 def conform_to_warehouse_types(spark: SparkSession, folder: str) -> DataFrame:

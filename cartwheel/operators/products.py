@@ -35,10 +35,9 @@ def stage_products(responses: DataFrame, run_date: dt.date | None = None) -> Dat
         responses = responses.where(F.col("run_date") == F.lit(run_date))
     pages = latest_usable_fetch(responses)
     records = validate_prices(flatten_payloads(pages, keep=["run_date"]))
-    return (records.where(F.col("valid_price"))
-            .select("product_id", "name", "category", "price", "in_stock",
-                    F.lit(True).alias("valid_product"), "valid_price",
-                    F.col("run_date").alias("part_dt")))
+    return keep_valid_products(records.withColumn("valid_product", F.lit(True))).select(
+        "product_id", "name", "category", "price", "in_stock", "valid_product", "valid_price",
+        F.col("run_date").alias("part_dt"))
 
 
 def flag_product_ordered(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -51,6 +50,7 @@ def flag_product_ordered(products: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def keep_valid_products(products: DataFrame) -> DataFrame:
+    """Rows whose product and price both passed their checks."""
     return products.where(F.col("valid_product") & F.col("valid_price"))
 
 
@@ -133,21 +133,19 @@ def catalog_changes(staged: DataFrame, all_load_dates: DataFrame) -> DataFrame:
                     "old_in_stock", "new_in_stock"))
 
 
-def merge_current(current: DataFrame | None, load: DataFrame) -> DataFrame:
-    """Upsert one load's products into the current-products table.
+def merge_current(current: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """Upsert the products of one or more loads into the current-products table.
 
-    ``load`` holds staged rows of one run date; a repeated product keeps the
-    lowest price, then name.  Products in the load replace their row (keeping
-    ``first_seen``); products absent from it keep theirs.  Merging the same
-    load again yields the same table.
+    Each product keeps the row of its newest load, of repeated ones that with
+    the lowest price, then name; ``first_seen`` is its earliest load.  Products
+    absent from ``staged`` keep their row.  Merging a load again yields the same
+    table.  One aggregation does it, combined before the shuffle.
     """
-    incoming = cheapest_per_load(load).select(
+    rows = staged.where(F.col("product_id").isNotNull()).select(
         "product_id", "name", "category", "price", "in_stock",
         F.col("part_dt").alias("first_seen"), F.col("part_dt").alias("last_seen"))
-    if current is None:
-        return incoming
-    both = current.unionByName(incoming)
-    first_seen = F.min("first_seen").over(Window.partitionBy("product_id"))
-    return latest_per_key(both.withColumn("first_seen", first_seen), ["product_id"],
-                          [F.col("last_seen").desc(), F.col("price").asc(), F.col("name").asc(),
-                           F.col("category").asc(), F.col("in_stock").asc()])
+    if current is not None:
+        rows = rows.unionByName(current)
+    newest = F.struct((-F.unix_date("last_seen")).alias("age"), "price", "name", "category", "in_stock", "last_seen")
+    return (rows.groupBy("product_id").agg(F.min(newest).alias("row"), F.min("first_seen").alias("first_seen"))
+            .select("product_id", "row.name", "row.category", "row.price", "row.in_stock", "first_seen", "row.last_seen"))

@@ -20,14 +20,16 @@ from cartwheel.operators.feedback import assign_loads, load_schedule, stage_feed
 from cartwheel.operators.orders import after_watermark, stage_order_lines, standardize_status, valid_orders
 from cartwheel.operators.products import stage_products
 from cartwheel.schemas import STAGED_FEEDBACK, STAGED_ORDERS, STAGED_PRODUCT
-from cartwheel.session import read_if_written
+from cartwheel.session import read_or_empty
 from cartwheel.sinks.partitions import replace_partitions
 from cartwheel.sinks.state import commit_watermark
 from cartwheel.sources.catalogue import fetch_failures
 from cartwheel.sources.feedback_files import (
-    corrupt_feedback,
+    checked_records,
+    corrupt_records,
     dated_objects,
     file_window,
+    good_records,
     parse_feedback,
 )
 
@@ -178,6 +180,20 @@ def run_products_load(spark: SparkSession, wh: Warehouse, responses: DataFrame,
     return True
 
 
+def write_feedback(wh: Warehouse, objects: DataFrame) -> None:
+    """Stage the records of dated objects and put the corrupt ones aside.
+
+    ``objects`` has the load of each object in ``part_dt``.  The records are
+    kept between the two writes, so each file is parsed once.
+    """
+    records = checked_records(objects).persist()
+    try:
+        replace_partitions(corrupt_records(records, extra=["part_dt"]), wh.path("feedback_rejects"))
+        replace_partitions(stage_feedback(good_records(records, extra=["file_date", "part_dt"])), wh.feedback)
+    finally:
+        records.unpersist()
+
+
 def run_feedback_load(spark: SparkSession, wh: Warehouse, objects: DataFrame,
                       run_date: dt.date, watermark: dt.date | None, max_days: int = 7,
                       allow_empty: bool = False, commit: bool = True) -> dt.date | None:
@@ -192,10 +208,7 @@ def run_feedback_load(spark: SparkSession, wh: Warehouse, objects: DataFrame,
         if allow_empty:
             return watermark
         raise EmptyInput(f"no feedback file for {run_date} (watermark {watermark})")
-    replace_partitions(corrupt_feedback(window).withColumn("part_dt", F.lit(run_date)),
-                       wh.path("feedback_rejects"))
-    records = parse_feedback(window, extra=["file_date"]).withColumn("part_dt", F.lit(run_date))
-    replace_partitions(stage_feedback(records), wh.feedback)
+    write_feedback(wh, window.withColumn("part_dt", F.lit(run_date)))
     if commit:
         commit_watermark(spark, wh.state, "feedback", run_date, run_date)
     return run_date
@@ -203,9 +216,5 @@ def run_feedback_load(spark: SparkSession, wh: Warehouse, objects: DataFrame,
 
 def read_staged(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The full staged history of the three tables (empty when never loaded)."""
-    out = []
-    for path, schema in ((wh.orders, STAGED_ORDERS), (wh.product, STAGED_PRODUCT),
-                         (wh.feedback, STAGED_FEEDBACK)):
-        stored = read_if_written(spark, path, schema)
-        out.append(spark.createDataFrame([], schema) if stored is None else stored)
-    return out[0], out[1], out[2]
+    return (read_or_empty(spark, wh.orders, STAGED_ORDERS), read_or_empty(spark, wh.product, STAGED_PRODUCT),
+            read_or_empty(spark, wh.feedback, STAGED_FEEDBACK))

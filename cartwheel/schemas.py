@@ -80,6 +80,16 @@ STAGED_PRODUCT = T.StructType([
     T.StructField("part_dt", T.DateType()),
 ])
 
+CURRENT_PRODUCTS = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("in_stock", T.BooleanType()),
+    T.StructField("first_seen", T.DateType()),
+    T.StructField("last_seen", T.DateType()),
+])
+
 STAGED_FEEDBACK = T.StructType([
     T.StructField("order_id", T.LongType()),
     T.StructField("customer_id", T.LongType()),

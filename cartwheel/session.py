@@ -59,3 +59,9 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType | None =
             return None
         raise
     return df if schema is None else df.select(*schema.names)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path`` with these columns; empty where nothing was written yet."""
+    df = read_if_written(spark, path, schema)
+    return spark.createDataFrame([], schema) if df is None else df

@@ -25,11 +25,6 @@ def stamp_event_date(df: DataFrame, ts_col: str, col: str = "part_dt") -> DataFr
     return df.withColumn(col, F.to_date(F.col(ts_col)))
 
 
-def max_event_date(df: DataFrame, ts_col: str) -> DataFrame:
-    """One row: the latest event day of a batch (the next watermark), NULL if empty."""
-    return df.agg(F.to_date(F.max(ts_col)).alias("max_event_date"))
-
-
 def batch_partitions(df: DataFrame, col: str = "part_dt") -> DataFrame:
     """Partition values a batch will replace, with their row counts."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -56,12 +51,23 @@ def append_partitions(df: DataFrame, path: str, cols: Sequence[str] = ("part_dt"
 
 def create_partitioned(df: DataFrame, path: str, col: str, grain: str = "DAY",
                        part_col: str | None = None) -> None:
-    """Write ``df`` partitioned by the day or month of ``col``, replacing those partitions."""
+    """Write ``df`` partitioned by the day or month of ``col``, replacing those partitions.
+
+    Rows of one partition are brought together before the write, so that not
+    every task writes a file for every day; adaptive execution splits a
+    partition that is too large for one task.
+    """
     part_col = part_col or col
     staged = df.withColumn(part_col, partition_value(F.col(col), grain))
-    replace_partitions(staged, path, [part_col])
+    replace_partitions(staged.hint("rebalance", part_col), path, [part_col])
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
-    """Store a derived table such as the fact, replacing its previous contents."""
-    df.write.mode("overwrite").parquet(path)
+    """Store a derived table such as the fact, replacing its previous contents.
+
+    The table is a single partition, which is replaced only once the new one
+    is written in full: a failed write leaves the old table readable, and
+    ``df`` may read the table that it replaces.  An empty ``df`` replaces nothing.
+    Read the result with its schema, which leaves out the partition column.
+    """
+    replace_partitions(df.withColumn("snapshot", F.lit("current")), path, ["snapshot"])

@@ -149,26 +149,45 @@ def typed_columns() -> list[Column]:
     ]
 
 
-def parse_feedback(objects: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Typed feedback rows of correctly named objects, aligned by header name.
+def checked_records(objects: DataFrame) -> DataFrame:
+    """Every record of correctly named objects with its text values and checks.
 
-    Records whose field count differs from the header's are left out; ids
-    that are not integers and ratings that are not numbers become NULL.
-    Returns ``object_key, filename, row_no`` and the five feedback columns,
-    plus any object columns named in ``extra`` (such as ``file_date``).
+    ``good_records`` and ``corrupt_records`` both start from it, so a load
+    that needs both parses each file once.
     """
-    extra = list(extra or [])
     dated = objects if "file_date" in objects.columns else dated_objects(objects)
-    rows = with_values(split_records(dated)).where("well_formed")
-    return rows.select(
+    return with_values(split_records(dated)).drop("header", "fields")
+
+
+def good_records(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Typed rows of the checked records that have as many fields as their header."""
+    return records.where("well_formed").select(
         "object_key",
         F.col("file_name").alias("filename"),
         F.col("row_no").cast("int").alias("row_no"),
         *typed_columns(),
-        *extra,
+        *list(extra or []),
     )
 
 
+def corrupt_records(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """The checked records that fail a check, with the first ``reason`` that applies."""
+    return (records.select("object_key", "file_name", F.col("row_no").cast("int").alias("row_no"),
+                           corrupt_reason().alias("reason"), "raw", *list(extra or []))
+            .where(F.col("reason").isNotNull()))
+
+
+def parse_feedback(objects: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Typed feedback rows of correctly named objects, aligned by header name.
+
+    Records whose field count differs from the header's are left out; ids
+    that are not integers and ratings that are not numbers become NULL.
+    Returns ``object_key, filename, row_no`` and the five feedback columns,
+    plus any object columns named in ``extra`` (such as ``file_date``).
+    """
+    return good_records(checked_records(objects), extra)
+
+
 def corrupt_feedback(objects: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Records of correctly named objects that cannot be read as a good row.
 
@@ -176,11 +195,7 @@ def corrupt_feedback(objects: DataFrame, extra: list[str] | None = None) -> Data
     an id field is present but not an integer, or the rating field is present
     but not a number; ``reason`` names the first that applies.
     """
-    dated = objects if "file_date" in objects.columns else dated_objects(objects)
-    rows = with_values(split_records(dated))
-    return (rows.select("object_key", "file_name", F.col("row_no").cast("int").alias("row_no"),
-                        corrupt_reason().alias("reason"), "raw", *list(extra or []))
-            .where(F.col("reason").isNotNull()))
+    return corrupt_records(checked_records(objects), extra)
 
 
 def read_objects(spark, path: str, glob: str = "*") -> DataFrame:

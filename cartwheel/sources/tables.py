@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +34,24 @@ def feedback_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_marks(spark: SparkSession, folder: str) -> DataFrame:
     return raw_table(spark, folder, "load_marks")
+
+
+@dataclass
+class RawTables:
+    """What the loads read, from recorded tables or straight from the sources.
+
+    ``orders`` and ``items`` come from the order database (``sources.jdbc``),
+    ``responses`` from the catalogue API (``sources.rest``) and ``objects``
+    from feedback files (``sources.feedback_files.read_objects``).
+    """
+
+    orders: DataFrame
+    items: DataFrame
+    responses: DataFrame
+    objects: DataFrame
+
+
+def recorded(spark: SparkSession, folder: str) -> RawTables:
+    """The raw tables stored in ``folder``."""
+    return RawTables(oms_orders(spark, folder), oms_order_items(spark, folder),
+                     product_responses(spark, folder), feedback_objects(spark, folder))

@@ -105,6 +105,7 @@ def daily_ratings_sink(out_root: str, late_days: int = LATE_DAYS):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         rated = rating_is_valid(F.col("rating"))
         partial = accepted_rows(batch, late_days).groupBy("feedback_day").agg(
             F.count(F.lit(1)).alias("n_feedback"),
@@ -112,6 +113,7 @@ def daily_ratings_sink(out_root: str, late_days: int = LATE_DAYS):
             F.sum(F.when(rated, F.col("rating"))).alias("rating_sum"))
         _write_batch(partial, partials_path, batch_id)
         _write_batch(batch.agg(F.max("uploaded_at").alias("seen_until")), progress_path, batch_id)
+        batch.unpersist()
 
         upto = F.col("batch_id") <= batch_id
         seen_until = spark.read.parquet(progress_path).where(upto).agg(F.max("seen_until")).first()[0]

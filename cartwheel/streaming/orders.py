@@ -58,7 +58,7 @@ def upsert_batch(updates_path: str, deltas_path: str):
     """``foreachBatch`` sink: upsert changed orders and record status deltas."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*CURRENT_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+        changed = batch.select(*CURRENT_COLUMNS).withColumn("batch_id", F.lit(batch_id)).persist()
         previous = current_table(spark, updates_path, before_batch=batch_id,
                                  keys=changed.select("order_id"))
         new_status = changed.select("order_id", standard_status(F.col("status")).alias("status"),
@@ -76,6 +76,7 @@ def upsert_batch(updates_path: str, deltas_path: str):
          .partitionBy("batch_id").parquet(deltas_path))
         (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(updates_path))
+        changed.unpersist()
     return sink
 
 

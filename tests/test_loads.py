@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.jobs import loads as jobs
 from cartwheel.plans.loads import EmptyInput, Warehouse, orders_batch, run_orders_load
 from cartwheel.plans.runs import backfill, daily_sales_load
-from cartwheel.sinks.partitions import append_partitions, replace_partitions
+from cartwheel.sinks.partitions import append_partitions, overwrite_table, replace_partitions
 from cartwheel.sinks.state import (
     commit_watermark,
     effective_watermarks,
@@ -17,6 +18,8 @@ from cartwheel.sinks.state import (
     watermark_for,
 )
 from cartwheel.sources import tables
+from cartwheel.sources.feedback_files import read_objects
+from cartwheel.sources.rest import as_responses, fetch_url_frame
 
 
 def batch(spark, day, ids):
@@ -100,10 +103,10 @@ def test_commit_replaces_rerun_record(spark, scratch):
 def test_backfill_resumes_to_same_result(spark, sf0001, scratch):
     first, last = dt.date(2024, 1, 5), dt.date(2024, 1, 20)
     whole = Warehouse(os.path.join(scratch, "whole"))
-    fact_whole = sorted(map(tuple, backfill(spark, whole, sf0001, first, last, chunk_days=4).collect()), key=repr)
+    fact_whole = sorted(map(tuple, backfill(spark, whole, tables.recorded(spark, sf0001), first, last, chunk_days=4).collect()), key=repr)
     part = Warehouse(os.path.join(scratch, "part"))
-    backfill(spark, part, sf0001, first, last, chunk_days=4, stop_after=dt.date(2024, 1, 9))
-    fact_part = sorted(map(tuple, backfill(spark, part, sf0001, first, last, chunk_days=4).collect()), key=repr)
+    backfill(spark, part, tables.recorded(spark, sf0001), first, last, chunk_days=4, stop_after=dt.date(2024, 1, 9))
+    fact_part = sorted(map(tuple, backfill(spark, part, tables.recorded(spark, sf0001), first, last, chunk_days=4).collect()), key=repr)
     assert fact_part == fact_whole
     for name in ["orders", "product", "feedback", "load_state"]:
         a = sorted(map(tuple, spark.read.parquet(whole.path(name)).drop("written_at").collect()), key=repr)
@@ -114,15 +117,63 @@ def test_backfill_resumes_to_same_result(spark, sf0001, scratch):
 def test_daily_run_stops_on_failed_load(spark, sf0001, scratch):
     wh = Warehouse(scratch)
     with pytest.raises(EmptyInput):
-        daily_sales_load(spark, wh, sf0001, dt.date(2024, 6, 1))
+        daily_sales_load(spark, wh, tables.recorded(spark, sf0001), dt.date(2024, 6, 1))
     state = {r.table_name: r.watermark for r in read_state(spark, wh.state).collect()}
     assert "orders" in state and "feedback" not in state
     assert not os.path.exists(wh.fact)
 
 
+def test_daily_runs_in_one_folder_build_one_history(spark, sf0001, scratch):
+    days = [dt.date(2024, 1, 24), dt.date(2024, 1, 25)]
+    loaded = [jobs.daily_sales_load(spark, sf0001, day, warehouse=scratch).count() for day in days]
+    wh = Warehouse(scratch)
+    marks = {(r.table_name, r.run_date) for r in read_state(spark, wh.state).collect()}
+    assert {("orders", d) for d in days} | {("feedback", d) for d in days} <= marks
+    staged = spark.read.parquet(wh.orders).select("order_id", "part_dt").distinct().collect()
+    # The second run loads only what the first run's mark leaves, and the fact covers both.
+    assert loaded[-1] == len({r.order_id for r in staged}) >= loaded[0]
+    mark = watermark_for(read_state(spark, wh.state), "orders", days[1])
+    second = spark.read.parquet(wh.orders).where(F.col("part_dt") == F.lit(days[1]))
+    assert second.where(F.to_date("order_date") <= F.lit(mark)).isEmpty()
+
+
+def test_failed_refresh_keeps_the_old_table(spark, scratch):
+    path = os.path.join(scratch, "fact")
+    overwrite_table(spark.range(3), path)
+    with pytest.raises(Exception):
+        overwrite_table(spark.range(5).withColumn("id", F.when(F.col("id") == 4, F.raise_error(F.lit("made up"))).otherwise(F.col("id"))), path)
+    assert spark.read.parquet(path).count() == 3
+    overwrite_table(spark.read.schema("id long").parquet(path).where("id > 0").select("id"), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_loads_straight_from_files_and_fetched_pages(spark, sf0001, scratch):
+    # Made-up feedback files and a made-up catalogue page.
+    day = dt.date(2024, 1, 25)
+    for name, rows in {"feedback_2024_01_24.csv": "1,10,good,5,2024-01-24\n2,20,\"bad, very\",1,2024-01-24\n3,30\n",
+                       "feedback_2023_01_01.csv": "9,90,old,5,2023-01-01\n", "notes.csv": "7,70,no,5,2024-01-24\n"}.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as fh:
+            fh.write("order_id,customer_id,feedback_text,rating,feedback_date\n" + rows)
+    page = os.path.join(scratch, "page.json")
+    with open(page, "w", encoding="utf-8") as fh:
+        fh.write('[{"product_id": 1, "name": "cup", "category": "Home", "price": 2.50, "in_stock": true}]')
+    pages = fetch_url_frame(spark.createDataFrame([("file://" + page,), ("file://" + page + ".absent",)], "url string"))
+    raw = tables.recorded(spark, sf0001)
+    stored = os.path.join(scratch, "responses")
+    as_responses(pages, day).write.parquet(stored)
+    raw.responses, raw.objects = spark.read.parquet(stored), read_objects(spark, scratch, "*.csv")
+    wh = Warehouse(os.path.join(scratch, "warehouse"))
+    daily_sales_load(spark, wh, raw, day)
+    feedback = wh.read(spark, "feedback").select("order_id", "feedback_text", "rating").collect()
+    assert sorted(map(tuple, feedback)) == [(1, "good", 5.0), (2, "bad, very", 1.0)]
+    assert [r.reason for r in wh.read(spark, "feedback_rejects").collect()] == ["field_count"]
+    assert [(r.product_id, r.price) for r in wh.read(spark, "product").collect()] == [(1, 2.5)]
+    assert [r.reason for r in wh.read(spark, "product_fetch_failures").collect()] == ["http_0"]
+
+
 def test_daily_run_commits_all_and_stores_fact(spark, sf0001, scratch):
     wh = Warehouse(scratch)
-    fact = daily_sales_load(spark, wh, sf0001, dt.date(2024, 1, 25))
+    fact = daily_sales_load(spark, wh, tables.recorded(spark, sf0001), dt.date(2024, 1, 25))
     state = {r.table_name: r.watermark for r in read_state(spark, wh.state).collect()}
     assert state["feedback"] == dt.date(2024, 1, 25) and state["products"] == dt.date(2024, 1, 25)
     assert fact.count() == fact.select("order_id").distinct().count() > 0
