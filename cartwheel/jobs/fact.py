@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.orders import line_amount, standard_status
 from cartwheel.functions.products import category_key
 from cartwheel.jobs.feedback import STAGED_FEEDBACK_WEEKLY_SQL, staged_feedback_history
+from cartwheel.jobs.loads import incremental_orders_load
 from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
 from cartwheel.jobs.products import STAGED_PRODUCTS_SQL
 from cartwheel.operators.feedback import latest_feedback
@@ -67,6 +68,24 @@ def order_fact_as_of(spark: SparkSession, folder: str, as_of: dt.date = dt.date(
                        "product_name", "category", "price", "rating", "feedback_text", "in_stock")
 
 
+def order_fact_changes(spark: SparkSession, folder: str, from_date: dt.date = dt.date(2024, 3, 1),
+                       to_date: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
+    """Fact rows added or changed between two refreshes, for tables that follow the fact.
+
+    Orders are those that ``incremental_orders_load`` has staged up to each date.
+    """
+    if to_date < from_date:
+        raise ValueError("to_date must not be before from_date")
+    orders = incremental_orders_load(spark, folder)
+    products, feedback = stage_products(tables.product_responses(spark, folder)), staged_feedback_history(spark, folder)
+
+    def fact(day: dt.date) -> DataFrame:
+        upto = F.col("part_dt") <= F.lit(day)
+        return fact_plan.order_fact(orders.where(upto), products.where(upto), feedback.where(upto))
+
+    return fact_plan.fact_changes(fact(from_date), fact(to_date))
+
+
 def order_fact_readme_format(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with lower-case categories and stock as 1 or 0."""
     return fact_plan.readme_format(order_fact_frame(spark, folder))

@@ -26,7 +26,7 @@ from cartwheel.plans.loads import (
     run_products_load,
 )
 from cartwheel.schemas import STAGED_FEEDBACK, STAGED_ORDERS, STAGED_PRODUCT, conform_types
-from cartwheel.session import prepare, run_folder
+from cartwheel.session import prepare, read_or_empty, run_folder
 from cartwheel.sinks.partitions import (append_partitions, batch_partitions, create_partitioned, replace_partitions,
                                         stamp_event_date)
 from cartwheel.sinks.state import effective_watermarks, marks_from_records, read_state
@@ -59,6 +59,23 @@ def ingest_orders(spark: SparkSession, folder: str, run_date: dt.date = SECOND_L
     return wh.read(spark, "orders", STAGED_ORDERS).select(*STAGED_ORDERS.names)
 
 
+def incremental_orders_load(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Load orders month by month by their time of update into one staged table.
+
+    There is one run for each month with updates, on the first day of the
+    next one.  Late and edited orders are loaded however old they are.  With a
+    lasting ``warehouse`` folder, later calls leave out the runs recorded there.
+    """
+    wh = _wh(spark, "incremental_orders_load", warehouse)
+    orders, items = _raw(spark, folder)
+    month = F.trunc(F.to_date("last_updated"), "month")
+    run_dates = orders.select(F.add_months(month, 1).alias("run_date")).where("run_date IS NOT NULL").distinct()
+    done = read_state(spark, wh.state).where("table_name = 'orders'").select("run_date")
+    for row in run_dates.join(done, "run_date", "left_anti").orderBy("run_date").collect():  # one row per calendar month
+        runs.load_order_updates(spark, wh, orders, items, row.run_date)
+    return read_or_empty(spark, wh.orders, STAGED_ORDERS)
+
+
 def ingest_products(spark: SparkSession, folder: str,
                     run_date: dt.date = dt.date(2024, 1, 25)) -> DataFrame:
     """Load one catalogue snapshot into the staged product table."""

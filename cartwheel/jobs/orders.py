@@ -45,6 +45,11 @@ def orders_after_watermark(spark: SparkSession, folder: str,
     return ops.after_watermark(valid, watermark).select(*ops.ORDER_COLUMNS)
 
 
+def orders_missing_from_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of the sources that the order fact lacks, each with the first reason that holds."""
+    return ops.unstaged_orders(_orders(spark, folder), _items(spark, folder))
+
+
 def orders_with_lookback(spark: SparkSession, folder: str,
                          watermark: dt.date = SECOND_LOAD_MARK, lookback_days: int = 0,
                          by: str = "order_date") -> DataFrame:

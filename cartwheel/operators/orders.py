@@ -157,6 +157,28 @@ def order_rejects(orders: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def unstaged_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with a header or a line of which the orders load stages nothing, and why.
+
+    ``status`` and ``total_amount`` are those of the current version, and
+    ``lines_total`` adds up the lines that have a product.  Headers and lines
+    are each reduced to one row per order before they are joined.
+    """
+    parsed = with_parsed_order_date(standardize_status(orders.where(F.col("order_id").isNotNull())))
+    customer = F.col("customer_id").isNotNull()
+    version = F.struct("last_updated", "status", "total_amount", "order_date", "customer_id")
+    headers = parsed.groupBy("order_id").agg(
+        F.max(version).alias("current"), F.bool_or(customer).alias("has_customer"),
+        F.bool_or(customer & F.col("order_date").isNotNull()).alias("is_valid"))
+    amount = line_amount_or_zero(F.col("quantity"), F.col("price"))
+    lines = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(F.when(F.col("product_id").isNotNull(), amount)).cast("decimal(38,2)").alias("lines_total"))
+    reason = (F.when(F.col("current").isNull(), "no_header").when(~F.col("has_customer"), "null_customer_id")
+              .when(~F.col("is_valid"), "bad_order_date").when(F.col("lines_total").isNull(), "no_lines"))
+    return (headers.join(lines, "order_id", "full").withColumn("reason", reason).where("reason IS NOT NULL")
+            .select("order_id", "reason", "current.status", "current.total_amount", "lines_total"))
+
+
 def item_reject_reason() -> Column:
     return (F.when(F.col("order_id").isNull(), F.lit("null_order_id"))
             .when(F.col("product_id").isNull(), F.lit("null_product_id")))
@@ -167,5 +189,5 @@ __all__ = [
     "current_versions", "drop_invalid_dates", "flag_total_correct", "item_reject_reason",
     "keep_total_correct", "line_amount", "order_reject_reason", "order_rejects", "order_totals",
     "reconcile", "require_item_keys", "require_order_keys", "stage_order_lines",
-    "standardize_status", "valid_orders", "with_order_total", "with_parsed_order_date",
+    "standardize_status", "unstaged_orders", "valid_orders", "with_order_total", "with_parsed_order_date",
 ]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +69,20 @@ def order_fact(staged_orders: DataFrame, staged_products: DataFrame,
     return fact_projection(enriched)
 
 
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the fact ``after`` that ``before`` lacks (``added``) or holds with other values (``changed``).
+
+    NULL equals NULL.  Putting these rows in place of those with the same
+    ``order_id`` turns the first fact into the second.
+    """
+    values = [c for c in after.columns if c != "order_id"]
+    old = before.select("order_id", F.struct(*values).alias("old"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old.{c}")) for c in values])
+    change = F.when(F.col("old").isNull(), "added").when(~same, "changed")
+    return (after.join(old, "order_id", "left").withColumn("change", change).where("change IS NOT NULL")
+            .select("order_id", "change", *values))
+
+
 def readme_format(fact: DataFrame) -> DataFrame:
     """The documented presentation: lower-case category, stock as 1 or 0."""
     return fact.withColumn("category", F.lower("category")).withColumn(

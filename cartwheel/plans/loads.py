@@ -36,13 +36,19 @@ from cartwheel.sources.feedback_files import (
 
 # ----------------------------------------------------------------- batches
 def orders_batch(orders: DataFrame, items: DataFrame, run_date: dt.date,
-                 watermark: dt.date | None) -> DataFrame:
+                 watermark: dt.date | None, by: str = "order_date") -> DataFrame:
     """Staged order lines of one load: validated headers after the mark × lines.
 
-    An increment only needs the lines of its own orders, so all others are
-    dropped before the lines are shuffled and totalled.
+    With ``by="last_updated"`` the mark is one of update times, so that edits
+    of old orders are loaded too; only rows updated before the run date are
+    read then.  An increment only needs the lines of its own orders, so all
+    others are dropped before the lines are shuffled and totalled.
     """
-    headers = standardize_status(after_watermark(valid_orders(orders), watermark))
+    if by == "last_updated":
+        orders = orders.where(F.col(by) < F.lit(run_date).cast("timestamp_ntz"))
+    elif by != "order_date":
+        raise ValueError("by must be 'order_date' or 'last_updated'")
+    headers = standardize_status(after_watermark(valid_orders(orders), watermark, ts_col=by))
     if watermark is not None:
         items = items.join(headers.select("order_id"), "order_id", "left_semi")
     return stage_order_lines(headers, items, run_date)
@@ -147,15 +153,17 @@ def write_observed(batch: DataFrame, path: str, name: str, mark: Column,
 
 def run_orders_load(spark: SparkSession, wh: Warehouse, orders: DataFrame, items: DataFrame,
                     run_date: dt.date, watermark: dt.date | None,
-                    commit: bool = True) -> dt.date | None:
+                    commit: bool = True, by: str = "order_date") -> dt.date | None:
     """Stage one orders load and (by default) commit its watermark.
 
-    The new mark is the latest order day among the rows written; an empty
-    batch leaves the table alone and keeps the previous mark, which is still
-    recorded for this run date.  Returns the mark.
+    The new mark is the latest order day (or day of update, see
+    ``orders_batch``) among the rows written; an empty batch leaves the table
+    alone and keeps the previous mark, which is still recorded for this run
+    date.  All loads of one warehouse must go by the same column.  Returns the
+    mark.
     """
-    batch = orders_batch(orders, items, run_date, watermark)
-    n, mark = write_observed(batch, wh.orders, "orders_batch", F.max(F.to_date("order_date")))
+    batch = orders_batch(orders, items, run_date, watermark, by)
+    n, mark = write_observed(batch, wh.orders, "orders_batch", F.max(F.to_date(by)))
     new_mark = mark if n > 0 else watermark
     if commit:
         commit_watermark(spark, wh.state, "orders", run_date, new_mark)
