@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -108,16 +108,19 @@ def _model_of(texts: tuple[tuple[str, str], ...]) -> LanguageModel:
 
 def fit(docs: DataFrame, sample_docs: int = 400, sample_chars: int = 30_000, key: str = "doc_id", text: str = "text",
         lang: str = "lang") -> LanguageModel:
-    """References for each labelled language from at most ``sample_docs`` of its documents, chosen by a hash of their id.
-
-    Labels can be wrong and texts mixed.  A first model is made of one half of
-    each language's sample; from the other half, texts that it takes for the
-    labelled language by the widest margins are joined, up to ``sample_chars``
-    characters for each language.
+    """References for each labelled language from at most ``sample_docs`` of its documents.
+
+    The ids of a language are dealt out to ``sample_docs`` parts by a hash, and
+    the smallest hash of each part is chosen, so that every task passes on one
+    row per part at most.  Labels can be wrong and texts mixed.  A first model is
+    made of one half of each language's sample; from the other half, texts that
+    it takes for the labelled language by the widest margins are joined, up to
+    ``sample_chars`` characters for each language.
     """
-    named = docs.where(F.col(lang).isNotNull()).select(F.col(key).alias("id"), F.col(lang).alias("lang"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = named.withColumn("rank", rank).where(F.col("rank") <= sample_docs)
+    named = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(lang).alias("lang"), F.struct(F.xxhash64(key).alias("hash"), F.col(key).alias("id")).alias("row"))
+    chosen = (named.groupBy("lang", F.pmod("row.hash", F.lit(sample_docs)).alias("rank"))
+              .agg(F.min("row").alias("row")).select("lang", "rank", "row.id"))
     rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
             .where(F.length("text") <= 2 * sample_chars).select("lang", "rank", "text").collect())
     rows.sort(key=lambda r: (r.lang, r.rank, r.text))
