@@ -3,6 +3,8 @@
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, folder)``,
 works on all documents that the one before kept, and returns a table with the
 columns of ``documents``; the last returns the pieces of the packed sequences.
+``docs`` is read from files, by whose rows the stages tell documents apart: ids
+can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -15,26 +17,41 @@ from cartwheel.llm.common import stored, table
 from cartwheel.llm.queries import contaminated
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't among those of ``rejected``; documents without id stay."""
-    return docs.join(stored(rejected.select(F.col("id").alias("doc_id")), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Stored documents with ``row_key``, unique to each row and the same in every scan: its file's number and its place there."""
+    at = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
+    files = sorted(r.row_file for r in at.select("row_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "row_file string, file_number long")
+    return at.join(F.broadcast(numbers), "row_file").select(
+        *docs.columns, (F.shiftleft("file_number", 40) + F.col("row_index")).alias("row_key"))
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose row key isn't among the ids of ``rejected``."""
+    keys = stored(rejected.select(F.col("id").alias("row_key")), "rejected")
+    return keyed.join(keys, "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not."""
-    model = toxicity.fit(docs, table(spark, folder, "labels"))
-    return _without(docs, toxicity.score(docs, model).where("score >= 0.5"))
+    model, keyed = toxicity.fit(docs, table(spark, folder, "labels")), _keyed(docs)
+    return _without(keyed, toxicity.score(keyed, model, key="row_key").where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and those without id."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return _without(docs, groups.where("id != component"))
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, shingle=4, distance=4, key="row_key").select("id", "component")
+    members = stored(groups.join(keyed.select(F.col("row_key").alias("id"), "doc_id"), "id"), "members")
+    first = members.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first"))
+    return _without(keyed, members.join(first.select("first.id"), "id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents of which at least a twentieth repeats benchmark passages."""
-    return _without(docs, decontaminate.find_passages(docs, table(spark, folder, "benchmark")).where(contaminated()))
+    keyed = _keyed(docs)
+    found = decontaminate.find_passages(keyed, table(spark, folder, "benchmark"), key="row_key")
+    return _without(keyed, found.where(contaminated()))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
