@@ -25,9 +25,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests in hexadecimal.
 DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
-#: UUIDs, plain numbers, and names made of words or numbers joined by signs.
-IDENTIFIER = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+|"
-                        r"[+/_=-]*(?:(?:[A-Za-z]+|[0-9]+)(?:[+/_=-]+|$))+")
+#: UUIDs and plain numbers.
+IDENTIFIER = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+")
+#: Parts of such a string between signs that are long enough by themselves.
+PART = re.compile(r"[A-Za-z0-9]{20,}")
 #: Splits text into the pieces that the byte-pair vocabulary encodes one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,19 +44,25 @@ def vocabulary(folder: str | None = None) -> tiktoken.Encoding:
 def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float = 1.9) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each secret in a text, by start and then kind.
 
-    Besides the three known forms, a string of 20 or more characters that mixes
-    letters and digits is ``random`` if it takes more tokens than one for every
-    ``chars_per_token`` characters, unless it has the form of a digest or an
-    identifier.
+    Besides the three known forms, a string of 20 or more characters is
+    ``random`` if it takes more tokens than one for every ``chars_per_token``
+    characters, unless it has the form of a digest, a UUID or a number.  Where
+    the whole string is readable enough, its parts between signs are judged one
+    by one, so that a path or a name before a random part doesn't hide it.
     """
+    def is_random(found: str) -> bool:
+        return (not DIGEST.fullmatch(found) and not IDENTIFIER.fullmatch(found)
+                and len(found) < chars_per_token * len(encoding.encode_ordinary(found)))
+
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        found = m[0]
-        if (not found.isalpha() and not DIGEST.fullmatch(found) and not IDENTIFIER.fullmatch(found)
-                and len(found) < chars_per_token * len(encoding.encode_ordinary(found))):
+        if is_random(m[0]):
             spans.append(("random", *m.span()))
+        else:
+            spans += [("random", *part.span()) for part in PART.finditer(text, *m.span())
+                      if part.span() != m.span() and is_random(part[0])]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
