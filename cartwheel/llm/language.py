@@ -51,7 +51,7 @@ class SuffixAutomaton:
         for row in steps:
             for c, to in row.items():
                 row[c] = steps[to]
-        self.start, self.bits = steps[0], math.log2(max(2, len(text)))
+        self.start, self.bits = steps[0], math.log2(max(256, len(text)))  # a phrase costs a byte at least
 
     def phrases(self, text: str) -> int:
         """Number of pieces when the longest match with the reference is cut off again and again."""
@@ -115,23 +115,26 @@ def fit(docs: DataFrame, sample_docs: int = 400, sample_chars: int = 30_000, key
     row per part at most.  Labels can be wrong and texts mixed.  A first model is
     made of one half of each language's sample; from the other half, texts that
     it takes for the labelled language by the widest margins are joined, up to
-    ``sample_chars`` characters for each language.
+    ``sample_chars`` characters for each language.  A language of which no text
+    is chosen so, as when it has a single one, is known by all of its sample.
     """
     named = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull()).select(
         F.col(lang).alias("lang"), F.struct(F.xxhash64(key).alias("hash"), F.col(key).alias("id")).alias("row"))
     chosen = (named.groupBy("lang", F.pmod("row.hash", F.lit(sample_docs)).alias("rank"))
               .agg(F.min("row").alias("row")).select("lang", "rank", "row.id"))
     rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-            .where(F.length("text") <= 2 * sample_chars).select("lang", "rank", "text").collect())
+            .where(F.col("text").isNotNull())
+            .select("lang", "rank", F.substring("text", 1, 2 * sample_chars).alias("text")).collect())
     rows.sort(key=lambda r: (r.lang, r.rank, r.text))
     first = LanguageModel(_references([r for r in rows if r.rank % 2], sample_chars // 4))
     sure = []
     for row in rows:
         name, margin = first.predict(row.text)
-        if name == row.lang and (row.rank % 2 == 0 or len(rows) < 50):
+        if name == row.lang and row.rank % 2 == 0:
             sure.append((-margin, row))
     sure.sort(key=lambda s: s[0])
-    return LanguageModel(_references([r for _, r in sure], sample_chars) or _references(rows, sample_chars))
+    chosen_texts = _references([r for _, r in sure], sample_chars)
+    return LanguageModel(chosen_texts | _references([r for r in rows if r.lang not in chosen_texts], sample_chars))
 
 
 def _references(rows: list[Row], chars: int) -> dict[str, str]:

@@ -44,3 +44,15 @@ def test_held_out_texts_and_odd_rows(spark):
     empty = spark.createDataFrame([], schema)
     assert identify(empty, model).count() == 0
     assert fit(empty).predict("words")[0] == "und" and LanguageModel({"x": "abc"}).predict("b") == ("x", 1.0)
+
+
+def test_a_language_with_one_labelled_text_is_found(spark):
+    schema = "doc_id long, text string, truth string, lang string"
+    rng = random.Random(5)
+    third = [" ".join("".join(rng.choice("kaa pii lo mme tuu".split()) for _ in range(3)) for _ in range(n)) for n in (60, 80, 9000)]
+    for lone in (200, 201, 202, 203):  # ids that fall into either half of the sample
+        model = fit(spark.createDataFrame([*made_up_docs(200, 1), (lone, third[0], "xc", "xc")], schema))
+        assert model.predict(third[1])[0] == "xc"
+        assert all(model.predict(text)[0] == truth for _, text, truth, _ in made_up_docs(50, 2))
+    long = fit(spark.createDataFrame([*made_up_docs(200, 1), (200, third[2], "xc", "xc")], schema))
+    assert long.predict(third[1])[0] == "xc"
