@@ -75,16 +75,28 @@ class Tree:
         return node.label
 
 
-def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
-    """``(text, words, linked words, aside, article)`` of the text between block-level tags, in page order."""
+def text_blocks(page: str) -> list[tuple[str, int, int, float, int]]:
+    """``(text, words, linked words, aside, article)`` of the text between block-level tags, in page order.
+
+    ``aside`` is 1 in elements such as menus.  In an element that only its
+    class or id names so, it is four times the share of the page's plain text
+    outside of it, and at most 1: an element around nearly everything frames
+    the page.  An article lifts the names of the elements around it.
+    """
     blocks, parts, linked, in_link = [], [], [], False
-    stack: list[tuple[str, int, int]] = []  # open elements, with whether they are or lie in an aside and an article
+    # Open elements, with whether they are or lie in an aside, the place in ``named`` of the name that holds (0 for
+    # none), and whether they are or lie in an article.
+    stack: list[tuple[str, int, int, int]] = []
+    plain, named = 0, [[0, 0]]  # words outside of links and asides so far, and at the start and end of named elements
 
     def close() -> None:
+        nonlocal plain
         words = html.unescape("".join(parts)).split()
         if words:
-            aside, article = stack[-1][1:] if stack else (0, 0)
-            blocks.append((" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), aside, article))
+            aside, name, article = stack[-1][1:] if stack else (0, 0, 0)
+            blocks.append((" ".join(words), len(words), len(html.unescape(" ".join(linked)).split()), aside, name, article))
+            if not aside:
+                plain += max(0, blocks[-1][1] - blocks[-1][2])
         parts.clear()
         linked.clear()
 
@@ -93,6 +105,11 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
         if in_link:
             linked.append(part)
 
+    def leave(depth: int) -> None:
+        for _, _, name, _ in stack[depth:]:
+            named[name][1] = plain
+        del stack[depth:]
+
     at = 0
     for m in MARKUP.finditer(page):
         text(page[at:m.start()])
@@ -111,20 +128,28 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
         if m[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
-                    del stack[i:]
+                    leave(i)
                     break
         elif name not in VOID:
             if name in ("p", "li") and stack and stack[-1][0] == name:
-                stack.pop()
-            aside, article = stack[-1][1:] if stack else (0, 0)
+                leave(len(stack) - 1)
+            aside, holds, article = stack[-1][1:] if stack else (0, 0, 0)
             article |= name in ("article", "main")
-            if name not in ("html", "body", "article", "main"):
-                named = {w for g in NAMES.findall(m[4]) for w in re.split("[^a-z]+", "".join(g).lower())}
-                aside |= (name in ASIDE_TAGS and not (name == "header" and article)) or not named.isdisjoint(ASIDE_WORDS)
-            stack.append((name, int(aside), int(article)))
+            if name not in ("html", "body"):
+                names = {w for g in NAMES.findall(m[4]) for w in re.split("[^a-z]+", "".join(g).lower())}
+                if name in ("article", "main"):
+                    holds *= not names.isdisjoint(ASIDE_WORDS)  # a comment among comments can be an article too
+                else:
+                    aside |= name in ASIDE_TAGS and not (name == "header" and article)
+                    if not names.isdisjoint(ASIDE_WORDS):
+                        holds = len(named)
+                        named.append([plain, -1])
+            stack.append((name, int(aside), holds, int(article)))
     text(page[at:])
     close()
-    return blocks
+    leave(0)
+    outside = [min(1.0, 4 * (1 - (end - start) / max(1, plain))) for start, end in named]
+    return [(*block[:3], max(float(block[3]), outside[block[4]] if block[4] else 0.0), block[5]) for block in blocks]
 
 
 def main_text(page: str, tree: Tree) -> str:

@@ -32,3 +32,16 @@ def test_tree_knows_its_table_and_plain_pages():
     long = "This is a long paragraph of plain text that has no links in it and goes on for quite a while. " * 2
     page = f"<div><a>Home</a></div><div><a>News</a></div><div>{long}</div><div>{long}</div><div><a>Imprint</a></div>"
     assert main_text(page, tree) == "\n".join([long.strip()] * 2)
+
+
+def test_names_of_elements_around_the_page_or_an_article():
+    tree = Tree.fit(LABELLED)
+    long = "This is a long paragraph of plain text that has no links in it and goes on for quite a while. " * 2
+    body = f"<div>{long}</div><div>{long}</div>"
+    want = "\n".join([long.strip()] * 2)
+    menu, note = "<nav><a>Home</a><a>News</a></nav>", "<div class='cookie-notice'>We use cookies on this site.</div>"
+    for name in ("class='layout has-sidebar'", "id='search-results'"):
+        assert main_text(f"<div {name}>{menu}{body}{note}</div>", tree) == want
+        assert main_text(f"{menu}<div {name}><article>{body}{note}</article></div><div>{long * 3}</div>", tree).startswith(want)
+    comments = f"<section id='comments'><article class='comment'><p>{long}</p></article><p>{long}</p></section>"
+    assert main_text(f"<div class='has-sidebar'><article>{body}{comments}</article></div>", tree) == want
