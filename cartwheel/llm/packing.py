@@ -37,9 +37,14 @@ class TokenCache(dict):
 
     def __init__(self, encoding: tiktoken.Encoding, limit: int = 200_000):
         self.encoding, self.limit = encoding, limit
+        self.added = {token: encoding.encode_single_token(token) for token in encoding.special_tokens_set}
         self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        """Ids of a text, in which each of the vocabulary's added tokens has the id of its own."""
+        for token, name in self.added.items():
+            if token in text:
+                return name.to_bytes(4, "little").join(map(self.encode, text.split(token)))
         first, *rest = text.split(" ")
         try:
             return self.plain(first) + b"".join(map(self.__getitem__, rest))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -35,10 +36,18 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 
 @lru_cache(maxsize=2)
 def vocabulary(folder: str | None = None) -> tiktoken.Encoding:
-    """The byte-pair vocabulary in ``byte_bpe_50k.tiktoken``, from the folder named by ``TOKENIZER_DIR`` by default."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
+    """The byte-pair vocabulary in ``byte_bpe_50k.tiktoken``, from the folder named by ``TOKENIZER_DIR`` by default.
+
+    Its added tokens, such as the end of a text, are listed in ``byte_bpe_50k.json``.
+    """
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{path}.json", encoding="utf-8") as described:
+        text = described.read()
+    at = text.index("[", text.index('"added_tokens"'))  # the rest of the file, the vocabulary again, takes much memory
+    added = {token["content"]: token["id"] for token in json.JSONDecoder().raw_decode(text, at)[0]}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=added)
 
 
 def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float = 1.9) -> list[tuple[str, int, int]]:

@@ -8,13 +8,11 @@ from cartwheel.llm.packing import TokenCache, hilbert_key, pack, pack_lengths
 from cartwheel.llm.secrets import vocabulary
 
 TEXTS = ["", None, " ", "a  b", "a \n b", "a\n \nb", " lead", "trail ", "trail  ", "tab\t x  y 　z", "don't stop 12ab ç😀",
-         "<|endoftext|> x", "word " * 5000, "x" * 9000, "line.\nNext line,\n\nnew"]
+         "<|endoftext|> x", "a<|endoftext|>b", "a  <|endoftext|><|endoftext|>  b <|endoftext", "word " * 5000, "x" * 9000, "line.\nNext line,\n\nnew"]
 
 
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_word_by_word_ids_equal_those_of_whole_texts():
