@@ -6,12 +6,14 @@ Each function takes ``(spark, folder)``, reads the tables it needs from
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (decontaminate, extract, language, neighbours, packing, perplexity, secrets, simhash, toxicity,
-                           warc)
-from cartwheel.llm.common import fold, table
+from cartwheel.llm import (best_fit, clusters, decontaminate, extract, language, neighbours, packing, perplexity, secrets,
+                           simhash, toxicity, vector_codes, warc)
+from cartwheel.llm.common import fold, stored, table
 from cartwheel.session import run_folder
 
 
@@ -102,3 +104,36 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), count=20).select(
         "query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def tightly_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in as few sequences of 2048 tokens as best-fit decreasing needs."""
+    packed = best_fit.pack(table(spark, folder, "documents"), size=2048, keep_ids=False)
+    return packed.drop("ids").withColumnRenamed("id", "doc_id")
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part code of every embedding, with the error it leaves by itself and over all embeddings of its label."""
+    vectors = table(spark, folder, "embeddings")
+    books = vector_codes.fit(vectors, parts=8, entries=16, rounds=6)
+    coded = stored(vector_codes.encode(vectors, books), "codes")
+    errors = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(_digest(books.ravel())).alias("codebooks_sha256"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding around 40 centroids, and how close the clusters are."""
+    vectors = table(spark, folder, "embeddings")
+    found, centroids = clusters.cluster(vectors, clusters.hashed_starts(vectors, 40, dims=64, seed=2), rounds=5)
+    inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    about = spark.createDataFrame([(c, n, sum(inertia.values()), _digest(centroids[c])) for c, n in inertia.items()],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select(  # one row per centroid
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def _digest(numbers) -> str:
+    return sha256(",".join(map(str, numbers.tolist())).encode()).hexdigest()
