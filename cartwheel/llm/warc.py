@@ -28,15 +28,16 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100, key: str =
     smallest id is stored as a response; the others become revisit records
     that name it and keep its HTTP header.  A null page is an empty payload,
     a page without id is always a response, and repeated rows of the smallest
-    id are all responses.  A payload that holds a line like the first one of a
-    record is stored in base64.
+    id are all responses.  A payload that, with the blank lines behind it, holds
+    a line like the first one of a record is stored in base64.
     """
     pages = pages.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(url), F.lit("")).alias("url"),
                          F.coalesce(F.col(html), F.lit("")).alias("payload"))
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "bytes": F.octet_length("payload")})
     revisits = resolve_revisits(pages, min_bytes)
     again = F.col("refers_to").isNotNull()
-    coded = ~again & F.contains(F.col("payload"), F.lit(VERSION))
+    coded = ~again & F.contains(F.concat("payload", F.lit(END)), F.lit(VERSION))
+    address = F.regexp_replace(F.regexp_replace("url", r"[\x00-\x20\x7f]+", "%20"), r"WARC/1\.1$", "WARC/1%2E1")
     body = F.when(again, "").when(coded, F.base64("payload")).otherwise(F.col("payload"))
 
     def urn(name: str) -> Column:
@@ -51,7 +52,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 100, key: str =
                     F.lit("\r\n"))
     record = F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        line("WARC-Record-ID", urn("id")), line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7f]+", "%20")),
+        line("WARC-Record-ID", urn("id")), line("WARC-Target-URI", address),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(again, F.concat(line("WARC-Refers-To", urn("refers_to")), line("WARC-Profile", PROFILE))).otherwise(""),

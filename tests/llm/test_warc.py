@@ -8,6 +8,9 @@ ROWS = [(5, "http://a/ b\r\nX: y", LONG), (3, None, LONG), (9, "u", LONG), (9, "
         (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", ""), (None, "u", LONG),
         (7, "u", "a\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n" * 9), (8, "u", "\r\n\r\n" * 40), (10, "u", "\r\n\r\n" * 40),
         (11, "u", "x\r\n" * 70_000), (12, "u", "a\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n" * 9)]
+# Payloads and addresses that end in a part of what separates records.
+SEPARATOR = "\r\n\r\nWARC/1.1\r\n"
+ROWS += [(20 + i, f"http://a/{SEPARATOR.strip()}" if i % 2 else "u", f"{i} " * 60 + SEPARATOR[:i]) for i in range(len(SEPARATOR) + 1)]
 
 
 def test_pages_come_back_and_repeats_point_to_the_first(spark, scratch):
