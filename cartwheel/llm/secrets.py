@@ -24,10 +24,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Strings long enough to tell random ones from words.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests in hexadecimal.
-DIGEST = re.compile(r"(?i)(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
-#: UUIDs and plain numbers.
-IDENTIFIER = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+")
+#: UUIDs, MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512 digests in hexadecimal, and the last three in base64 behind their name.
+KNOWN = re.compile(r"(?i)(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+                   r"|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+                   r"|sha-?256[-=/_][0-9a-z+/_-]{43}|sha-?384[-=/_][0-9a-z+/_-]{64}|sha-?512[-=/_][0-9a-z+/_-]{86})(?![0-9a-z])=*")
+#: Strings of digits and signs alone.
+NUMBER = re.compile(r"[0-9+/_=-]+")
 #: Parts of such a string between signs that are long enough by themselves.
 PART = re.compile(r"[A-Za-z0-9]{20,}")
 #: Splits text into the pieces that the byte-pair vocabulary encodes one by one.
@@ -55,18 +57,24 @@ def find_secrets(text: str, encoding: tiktoken.Encoding, chars_per_token: float
 
     Besides the three known forms, a string of 20 or more characters is
     ``random`` if it takes more tokens than one for every ``chars_per_token``
-    characters, unless it has the form of a digest, a UUID or a number.  Where
-    the whole string is readable enough, its parts between signs are judged one
-    by one, so that a path or a name before a random part doesn't hide it.
+    characters, unless it is a number.  Digests and UUIDs are cut out of it
+    first.  Where what is left is readable enough, its parts between signs are
+    judged one by one, so that a path or a name before a random part doesn't
+    hide it.
     """
     def is_random(found: str) -> bool:
-        return (not DIGEST.fullmatch(found) and not IDENTIFIER.fullmatch(found)
-                and len(found) < chars_per_token * len(encoding.encode_ordinary(found)))
+        return not NUMBER.fullmatch(found) and len(found) < chars_per_token * len(encoding.encode_ordinary(found))
+
+    def unknown(start: int, stop: int) -> Iterator[re.Match]:
+        for known in KNOWN.finditer(text, start, stop):
+            yield from CANDIDATE.finditer(text, start, known.start())
+            start = known.end()
+        yield from CANDIDATE.finditer(text, start, stop)
 
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    for m in CANDIDATE.finditer(text):
+    for m in (part for whole in CANDIDATE.finditer(text) for part in unknown(*whole.span())):
         if is_random(m[0]):
             spans.append(("random", *m.span()))
         else:
