@@ -24,6 +24,10 @@ ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb b
                         "cookies disclaimer disqus footer form header login masthead menu modal nav navbar navigation newsletter "
                         "notice notification pagination popup promo related replies reply search share sharing sidebar signup "
                         "social sponsor sponsored subscribe toolbar widget".split())
+#: Words that such a name may hold besides, as in ``site-header``; with any other word, as in ``article-header``, it says nothing.
+PLAIN_WORDS = frozenset("area articles bar block box btn button buttons col column container content group has inner item items left "
+                        "links list main media outer page panel posts right section site slot sticky stories text top unit with "
+                        "wrap wrapper".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 #: Labelled blocks: words and share of linked words of the block, of the one before and of the one after,
@@ -75,6 +79,11 @@ class Tree:
         return node.label
 
 
+def _names_aside(name: str) -> bool:
+    words = set(re.findall("[a-z]+", name))
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLAIN_WORDS
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, float, int]]:
     """``(text, words, linked words, aside, article)`` of the text between block-level tags, in page order.
 
@@ -136,12 +145,12 @@ def text_blocks(page: str) -> list[tuple[str, int, int, float, int]]:
             aside, holds, article = stack[-1][1:] if stack else (0, 0, 0)
             article |= name in ("article", "main")
             if name not in ("html", "body"):
-                names = {w for g in NAMES.findall(m[4]) for w in re.split("[^a-z]+", "".join(g).lower())}
+                named_aside = any(_names_aside(n) for g in NAMES.findall(m[4]) for n in "".join(g).lower().split())
                 if name in ("article", "main"):
-                    holds *= not names.isdisjoint(ASIDE_WORDS)  # a comment among comments can be an article too
+                    holds *= named_aside  # a comment among comments can be an article too
                 else:
                     aside |= name in ASIDE_TAGS and not (name == "header" and article)
-                    if not names.isdisjoint(ASIDE_WORDS):
+                    if named_aside:
                         holds = len(named)
                         named.append([plain, -1])
             stack.append((name, int(aside), holds, int(article)))

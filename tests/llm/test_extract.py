@@ -45,3 +45,14 @@ def test_names_of_elements_around_the_page_or_an_article():
         assert main_text(f"{menu}<div {name}><article>{body}{note}</article></div><div>{long * 3}</div>", tree).startswith(want)
     comments = f"<section id='comments'><article class='comment'><p>{long}</p></article><p>{long}</p></section>"
     assert main_text(f"<div class='has-sidebar'><article>{body}{comments}</article></div>", tree) == want
+
+
+def test_names_that_only_hold_a_word_of_an_aside():
+    tree = Tree.fit(LABELLED)
+    long = "This is a long paragraph of plain text that has no links in it and goes on for quite a while."
+    page = f"""<article><div class="article-header"><h1>The headline</h1></div><p>{long}</p>
+        <p class="share-price">Shares rose by two per cent.</p><section id="search-algorithms"><h2>Search</h2><p>{long}</p></section>
+        <div class="share-buttons">Tell your friends about it</div><div id="ad-slot-3">Buy this very good thing now</div>
+        <div class="newsletter-signup"><p>Get the news every morning.</p></div>
+        <ul class="comment-list"><li>I do not agree with any of this at all, says a reader.</li></ul></article>"""
+    assert main_text(page, tree) == f"The headline\n{long}\nShares rose by two per cent.\nSearch\n{long}"
