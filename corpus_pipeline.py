@@ -18,18 +18,22 @@ from cartwheel.llm.queries import contaminated
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Stored documents with ``row_key``, unique to each row and the same in every scan: its file's number and its place there."""
-    at = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_index"))
-    files = sorted(r.row_file for r in at.select("row_file").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "row_file string, file_number long")
-    return at.join(F.broadcast(numbers), "row_file").select(
-        *docs.columns, (F.shiftleft("file_number", 40) + F.col("row_index")).alias("row_key"))
+    """Each stored document as ``doc``, with its ``text``, ``doc_id`` and ``row_key``.
+
+    The key is unique to each row and the same in every scan: its file's number
+    and its place there.
+    """
+    at = docs.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    files = sorted(r.file for r in at.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "file string, number long")
+    return at.join(F.broadcast(numbers), "file").select(
+        "doc", "doc.text", "doc.doc_id", (F.shiftleft("number", 40) + F.col("at")).alias("row_key"))
 
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose row key isn't among the ids of ``rejected``."""
     keys = stored(rejected.select(F.col("id").alias("row_key")), "rejected")
-    return keyed.join(keys, "row_key", "left_anti").drop("row_key")
+    return keyed.join(keys, "row_key", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
