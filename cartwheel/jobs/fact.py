@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.orders import line_amount, standard_status
 from cartwheel.functions.products import category_key
-from cartwheel.jobs.feedback import STAGED_FEEDBACK_WEEKLY_SQL, staged_feedback_history
+from cartwheel.jobs.feedback import STAGED_FEEDBACK_WEEKLY_SQL, staged_feedback_history, weekly_runs
 from cartwheel.jobs.loads import incremental_orders_load
 from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
 from cartwheel.jobs.products import STAGED_PRODUCTS_SQL
 from cartwheel.operators.feedback import latest_feedback
 from cartwheel.operators.products import latest_product, stage_products
 from cartwheel.plans import fact as fact_plan
+from cartwheel.plans import runs
 from cartwheel.plans.fact import ORDER_FACT_FROM_STAGED_SQL
 from cartwheel.plans.loads import Warehouse, orders_history, read_staged
+from cartwheel.plans.upkeep import BLOCK, read_fact
 from cartwheel.schemas import FACT
 from cartwheel.session import prepare, read_or_empty, run_folder
 from cartwheel.sinks.partitions import overwrite_table, replace_partitions
+from cartwheel.sinks.state import read_state
 from cartwheel.sources import tables
 
 STANDARD_ORDER_LOADS = [(SECOND_LOAD, None)]
@@ -59,6 +62,27 @@ def order_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, wh.fact, FACT)
 
 
+def order_fact_upkeep(spark: SparkSession, folder: str, warehouse: str | None = None, block: int = BLOCK) -> DataFrame:
+    """Replay all loads in date order and keep the stored fact up to date after each date.
+
+    Orders are loaded monthly by their time of update, products at every
+    catalogue date and feedback weekly.  With a lasting ``warehouse`` folder,
+    later calls leave out the dates recorded there and finish a stopped one.
+    """
+    wh = Warehouse(warehouse or run_folder(prepare(spark), "order_fact_upkeep"))
+    raw = tables.recorded(spark, folder)
+    month_end = F.add_months(F.trunc(F.to_date("last_updated"), "month"), 1)
+    due = {"orders": {r[0] for r in raw.orders.select(month_end).distinct().collect()},  # one row per calendar month
+           "products": {r[0] for r in raw.responses.select("run_date").distinct().collect()},  # and per catalogue load
+           "feedback": set(weekly_runs())}
+    done = {r.run_date for r in read_state(spark, wh.state).where("table_name = 'order_fact'").collect()}
+    for day in sorted(set().union(*due.values()) - done - {None}):
+        loads = [name for name, days in due.items() if day in days]
+        mark = max((d for d in due["feedback"] if d < day), default=None)
+        runs.upkeep_run(spark, wh, raw, day, loads, mark, block)
+    return read_fact(spark, wh)
+
+
 def order_fact_as_of(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2024, 2, 15)) -> DataFrame:
     """The fact as it stood after ``as_of``: staged partitions up to that date."""
     orders, products, feedback = standard_history(spark, folder, TWO_ORDER_LOADS)

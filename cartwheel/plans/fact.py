@@ -46,14 +46,14 @@ def join_feedback(orders: DataFrame, feedback: DataFrame) -> DataFrame:
     return orders.join(f, ["order_id", "customer_id"], "left")
 
 
-def fact_projection(df: DataFrame) -> DataFrame:
-    """The eleven fact columns, money as DOUBLE."""
+def fact_projection(df: DataFrame, *others: str) -> DataFrame:
+    """The eleven fact columns, money as DOUBLE, and ``others`` behind them."""
     return df.select(
         "order_id", "customer_id", "order_date",
         F.col("total_amount").cast("double").alias("total_amount"),
         "status", "product_name", "category",
         F.col("catalogue_price").cast("double").alias("price"),
-        "in_stock", "rating", "feedback_text",
+        "in_stock", "rating", "feedback_text", *others,
     )
 
 
@@ -69,18 +69,18 @@ def order_fact(staged_orders: DataFrame, staged_products: DataFrame,
     return fact_projection(enriched)
 
 
-def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def fact_changes(before: DataFrame, after: DataFrame, key: str = "order_id") -> DataFrame:
     """Rows of the fact ``after`` that ``before`` lacks (``added``) or holds with other values (``changed``).
 
     NULL equals NULL.  Putting these rows in place of those with the same
-    ``order_id`` turns the first fact into the second.
+    ``key`` turns the first fact into the second.
     """
-    values = [c for c in after.columns if c != "order_id"]
-    old = before.select("order_id", F.struct(*values).alias("old"))
+    values = [c for c in after.columns if c != key]
+    old = before.select(key, F.struct(*values).alias("old"))
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old.{c}")) for c in values])
     change = F.when(F.col("old").isNull(), "added").when(~same, "changed")
-    return (after.join(old, "order_id", "left").withColumn("change", change).where("change IS NOT NULL")
-            .select("order_id", "change", *values))
+    return (after.join(old, key, "left").withColumn("change", change).where("change IS NOT NULL")
+            .select(key, "change", *values))
 
 
 def readme_format(fact: DataFrame) -> DataFrame:

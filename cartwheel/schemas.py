@@ -114,6 +114,15 @@ FACT = T.StructType([
     T.StructField("feedback_text", T.StringType()),
 ])
 
+#: The fact as kept up to date: with the run dates of an order's first and last change and the staged line that it shows.
+UPKEPT_FACT = T.StructType([
+    *FACT.fields,
+    T.StructField("added_on", T.DateType()),
+    T.StructField("changed_on", T.DateType()),
+    T.StructField("line", T.StructType([f for f in STAGED_ORDERS if f.name not in ("calculated_total", "is_total_correct")])),
+    T.StructField("order_block", T.LongType()),
+])
+
 STATE = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("run_date", T.DateType()),
