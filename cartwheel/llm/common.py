@@ -30,6 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """From now on, hand Python no more than about 8 MB of rows at a time, so that long texts don't fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold of a row: CRC-32 of the key as text, modulo ``folds``; a null key is in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds, F.lit(0))

@@ -24,7 +24,8 @@ DIMS, GRID_BITS = 3, 10
 #: Dimensions of the hashed document vectors.
 HASHED = 1 << 10
 
-PIECES = ("id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, "
+#: Pieces of documents; their ids are compressed, so that storing and sorting them takes less.
+PIECES = ("id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
           "x float, y float, z float")
 
 
@@ -72,8 +73,8 @@ def token_pieces(docs: DataFrame, size: int, end_id: int, keep_ids: bool, key: s
     axes = np.random.default_rng(7).standard_normal((HASHED, DIMS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = TokenCache(vocabulary(tokenizers))
-        for batch in batches:
+        cache, codec = TokenCache(vocabulary(tokenizers)), pa.Codec("zstd", 1)
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):  # ids take much memory
             rows = []
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.frombuffer(cache.encode(value.as_py() or "") + end_id.to_bytes(4, "little"), "<u4")
@@ -81,15 +82,25 @@ def token_pieces(docs: DataFrame, size: int, end_id: int, keep_ids: bool, key: s
                 place = (vector / np.linalg.norm(vector)) @ axes
                 for at in range(0, len(ids), size):
                     piece = ids[at:at + size]
-                    rows.append((doc_id, at, len(piece), piece.astype("i4") if keep_ids else None,
-                                 zlib.crc32(piece.tobytes()), len(ids), *place))
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int32())] + [pa.int64()] * 2 + [pa.float32()] * 3
+                    data = piece.tobytes()
+                    rows.append((doc_id, at, len(piece), codec.compress(data, asbytes=True) if keep_ids else None,
+                                 zlib.crc32(data), len(ids), *place))
+            kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 2 + [pa.float32()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              [x.split()[0] for x in PIECES.split(", ")])
 
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text)).mapInArrow(run, PIECES)
 
 
+def with_plain_ids(pieces: pa.Table, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The table in short batches, with the ids as lists of integers."""
+    codec, at = pa.Codec("zstd"), pieces.schema.get_field_index("ids")
+    for batch in pieces.to_batches(max_chunksize=rows):
+        ids = [packed and np.frombuffer(codec.decompress(packed, 4 * length), "<i4")
+               for packed, length in zip(batch.column("ids").to_pylist(), batch.column("length").to_pylist())]
+        yield batch.set_column(at, "ids", pa.array(ids, pa.list_(pa.int32())))
+
+
 def hilbert_key(grid: np.ndarray, bits: int) -> np.ndarray:
     """Position along the Hilbert curve of each row of grid coordinates below ``2 ** bits``."""
     x = grid.astype(np.int64).T.copy()
@@ -190,9 +201,9 @@ def pack(docs: DataFrame, size: int = 2048, end_id: int = 1, neighbours: int = 2
                 if held.num_rows >= neighbours:
                     # What is left can't pile up: once it fills a stretch by itself, it is placed as it is.
                     out, held = placed(held, held.num_rows - new.num_rows >= neighbours)
-                    yield from out.combine_chunks().to_batches()
+                    yield from with_plain_ids(out)
         if held is not None:
-            yield from placed(held, True)[0].combine_chunks().to_batches()
+            yield from with_plain_ids(placed(held, True)[0])
 
-    kept = ", ".join(PIECES.split(", ")[:len(columns)])
+    kept = ", ".join(PIECES.split(", ")[:len(columns)]).replace("binary", "array<int>")
     return along.mapInArrow(run, f"{kept}, sequence_id long, offset long")
