@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm import decontaminate, packing, secrets, simhash, toxicity
-from cartwheel.llm.common import stored, table
+from cartwheel.llm.common import small_batches, stored, table
 from cartwheel.llm.queries import contaminated
 
 
@@ -38,6 +38,7 @@ def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not."""
+    small_batches(spark)
     model, keyed = toxicity.fit(docs, table(spark, folder, "labels")), _keyed(docs)
     return _without(keyed, toxicity.score(keyed, model, key="row_key").where("score >= 0.5"))
 
@@ -60,12 +61,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put a mark in place of each secret; every document stays."""
+    small_batches(spark)
     clean = docs.withColumn("text", secrets.redactor()("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of at most 2048."""
+    small_batches(spark)
     return packing.pack(docs, size=2048).withColumnRenamed("id", "doc_id")
 
 
