@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.feedback import rating_is_valid
+from cartwheel.functions.numbers import number_value
 from cartwheel.functions.orders import parse_order_ts
 from cartwheel.jobs.feedback import FEEDBACK_DATE_SQL, PARSED_FEEDBACK_SQL, weekly_runs
 from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, staged_orders_sql
@@ -247,7 +248,7 @@ def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     prices = check_counts(validate_prices(flatten_payloads(responses)), "products", [
         ("invalid_price", ~F.col("valid_price"))])
     records = with_values(split_records(dated_objects(tables.feedback_objects(spark, folder))))
-    rating = F.col("v_rating").try_cast("double")
+    rating = number_value(F.col("v_rating"))
     feedback = check_counts(records, "feedback", [
         ("corrupt_record", corrupt_reason().isNotNull()),
         ("invalid_rating", F.col("well_formed") & rating.isNotNull() & ~rating_is_valid(rating)),

@@ -17,14 +17,16 @@ _RECORD = ("product_id:bigint,name:string,category:string,price:string,in_stock:
 ARRAY_SCHEMA = f"array<struct<{_RECORD}>>"
 RECORD_SCHEMA = f"struct<{_RECORD}>"
 COLUMNS_SCHEMA = ("struct<product_id:map<string,bigint>,name:map<string,string>,"
-                  "category:map<string,string>,price:map<string,string>>")
+                  "category:map<string,string>,price:map<string,string>,in_stock:map<string,string>>")
 PRODUCT_FIELDS = ["product_id", "name", "category", "price", "in_stock"]
 
 
 def body_shape(body: Column) -> Column:
-    """'array', 'columns', 'record' or NULL when the body is not usable JSON."""
-    is_array = F.json_array_length(body).isNotNull() & body.rlike(r"\]\s*\z")
-    is_object = F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*\z")
+    """'array', 'columns', 'record' or NULL when the body is not one usable JSON value."""
+    # The JSON functions read the first value of a text only; in brackets, all of it counts.
+    is_single = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    is_array = is_single & F.json_array_length(body).isNotNull()
+    is_object = is_single & F.json_object_keys(body).isNotNull()
     is_columns = F.lit(False)
     for name in PRODUCT_FIELDS:
         is_columns = is_columns | F.json_object_keys(F.get_json_object(body, f"$.{name}")).isNotNull()
@@ -44,6 +46,11 @@ def _quoted_numbers(body: Column) -> Column:
     return F.regexp_replace(body, r'("\d+"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
 
 
+def _marked_booleans(body: Column) -> Column:
+    """The body with the booleans of all index-to-value objects in a record of their own."""
+    return F.regexp_replace(body, r'("\d+"\s*:\s*)(true|false)', '$1{"is":$2}')
+
+
 def with_fetch_status(responses: DataFrame) -> DataFrame:
     """Add ``shape`` and ``reason`` (``http_<status>``, ``bad_json`` or NULL when usable)."""
     shaped = responses.withColumn(
@@ -85,24 +92,21 @@ def flatten_payloads(responses: DataFrame, keep: list[str] | None = None) -> Dat
                .select(*keep, F.from_json(_quoted_prices(F.col("body")), RECORD_SCHEMA).alias("r"))
                .select(*keep, *[F.col(f"r.{c}").alias(c) for c in PRODUCT_FIELDS]))
 
-    v = F.try_parse_json(F.col("body"))
     cols = (usable.where(F.col("shape") == "columns")
             .select(*keep, F.from_json("body", COLUMNS_SCHEMA).alias("m"),
                     F.from_json(_quoted_numbers(F.col("body")), "price map<string,string>").alias("written"),
-                    F.try_variant_get(v, "$.in_stock", "map<string,variant>").alias("stock")))
+                    F.from_json(_marked_booleans(F.col("body")), "in_stock map<string,string>").alias("marked")))
     empty = F.array().cast("array<string>")
-    keys = F.array_distinct(F.concat(
-        *[F.coalesce(F.map_keys(F.col(f"m.{c}")), empty) for c in ["product_id", "name", "category", "price"]],
-        F.coalesce(F.map_keys(F.col("stock")), empty)))
-    stock_value = F.element_at(F.col("stock"), F.col("idx"))
-    columns = (cols.select(*keep, "m", "written", "stock", F.explode(keys).alias("idx"))
+    keys = F.array_distinct(F.concat(*[F.coalesce(F.map_keys(F.col(f"m.{c}")), empty) for c in PRODUCT_FIELDS]))
+    stock = F.element_at(F.col("m.in_stock"), F.col("idx"))
+    is_boolean = stock.isin("true", "false") & (stock != F.element_at(F.col("marked.in_stock"), F.col("idx")))
+    columns = (cols.select(*keep, "m", "written", "marked", F.explode(keys).alias("idx"))
                .select(*keep,
                        F.element_at(F.col("m.product_id"), F.col("idx")).alias("product_id"),
                        F.element_at(F.col("m.name"), F.col("idx")).alias("name"),
                        F.element_at(F.col("m.category"), F.col("idx")).alias("category"),
                        F.element_at(F.col("written.price"), F.col("idx")).alias("price"),
-                       F.when(F.schema_of_variant(stock_value) == "BOOLEAN",
-                              F.try_variant_get(stock_value, "$", "boolean")).alias("in_stock")))
+                       F.when(is_boolean, stock == "true").alias("in_stock")))
 
     rows = arrays.unionByName(records).unionByName(columns)
     return rows.select(*keep, "product_id", "name", "category",

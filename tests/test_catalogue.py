@@ -96,3 +96,18 @@ def test_made_up_shapes_and_staging(spark):
     assert staged[2].price == 3.5 and staged[6].price == 0.0
     failures = {r.response_id: (r.reason, r.recovered) for r in fetch_failures(responses).collect()}
     assert failures == {1: ("bad_json", True), 4: ("http_503", False), 6: ("bad_json", False)}
+
+
+def test_bodies_with_several_values_or_repeated_keys(spark):
+    # Made up for the test: only a body that is one JSON value is usable.
+    bodies = ['{"product_id": 1}\n{"product_id": 2}', '[{"product_id": 1}][{"product_id": 2}]',
+              '{"product_id": 1} done', '{"product_id": 1},{"product_id": 2}', "", None,
+              ' [{"product_id": 7, "name": "]["}] \n',
+              '{"product_id": {"0": 8, "1": 9, "2": 10, "3": 11}, "name": {"0": "old"}, "name": {"0": "new"},'
+              ' "in_stock": {"0": true, "1": "true", "2": 1, "3": false}}']
+    t = dt.datetime(2024, 1, 5)
+    responses = spark.createDataFrame([(i, t.date(), t, f"u{i}", 200, b) for i, b in enumerate(bodies)], RESP_SCHEMA)
+    got = sorted((r.response_id, r.product_id, r.name, r.in_stock) for r in flatten_payloads(responses).collect())
+    assert got == [(6, 7, "][", None), (7, 8, "new", True), (7, 9, None, None), (7, 10, None, None),
+                   (7, 11, None, False)]
+    assert {r.response_id for r in fetch_failures(responses).collect()} == set(range(6))
