@@ -61,14 +61,14 @@ def dedupe_first(records: DataFrame, load_keys: Sequence[str] = ()) -> DataFrame
     return first_per_key(records, [*load_keys, "order_id"], file_order())
 
 
-def clean_feedback(rows: DataFrame) -> DataFrame:
-    """Clean text, void out-of-range ratings and standardise dates."""
+def clean_feedback(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Clean text, void out-of-range ratings and standardise dates; columns named in ``extra`` stay as they are."""
     return rows.select(
         "order_id", "customer_id",
         default_text(F.col("feedback_text")).alias("feedback_text"),
         null_invalid_rating(F.col("rating")).alias("rating"),
         normalize_date(F.col("feedback_date")).alias("feedback_date"),
-        "filename", F.col("part_dt").cast("date").alias("part_dt"),
+        "filename", *extra, F.col("part_dt").cast("date").alias("part_dt"),
     )
 
 

@@ -113,6 +113,13 @@ def split_records(objects: DataFrame) -> DataFrame:
     return exploded.withColumn("fields", _fields(F.col("raw")))
 
 
+def aligned_records(records: DataFrame) -> DataFrame:
+    """Records of one file (``record_no``, ``raw``) with the ``header`` in record 0 and the unquoted ``fields``."""
+    top = records.where("record_no = 0").select(F.transform(_fields(F.col("raw")), F.trim).alias("header")).first()
+    header = F.array(*map(F.lit, top.header if top else [])).cast("array<string>")
+    return records.where("record_no > 0").select("*", header.alias("header"), _fields(F.col("raw")).alias("fields"))
+
+
 def _field_value(name: str) -> Column:
     idx = F.array_position(F.col("header"), name).cast("int")
     value = F.when(idx > 0, F.try_element_at(F.col("fields"), F.greatest(idx, F.lit(1))))
