@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.jobs import loads as jobs
+from cartwheel.jobs.fact import STANDARD_ORDER_LOADS, order_fact
+from cartwheel.jobs.feedback import weekly_runs
 from cartwheel.plans.loads import EmptyInput, Warehouse, orders_batch, run_orders_load
-from cartwheel.plans.runs import backfill, daily_sales_load
+from cartwheel.plans.runs import backfill, daily_sales_load, load_history
 from cartwheel.sinks.partitions import append_partitions, overwrite_table, replace_partitions
 from cartwheel.sinks.state import (
     commit_watermark,
@@ -18,6 +20,7 @@ from cartwheel.sinks.state import (
     watermark_for,
 )
 from cartwheel.sources import tables
+from cartwheel.sources.catalogue import fetch_failures
 from cartwheel.sources.feedback_files import read_objects
 from cartwheel.sources.rest import as_responses, fetch_url_frame
 
@@ -178,3 +181,12 @@ def test_daily_run_commits_all_and_stores_fact(spark, sf0001, scratch):
     assert state["feedback"] == dt.date(2024, 1, 25) and state["products"] == dt.date(2024, 1, 25)
     assert fact.count() == fact.select("order_id").distinct().count() > 0
     assert os.path.exists(wh.fact)
+
+
+def test_history_load_stores_the_fact_and_puts_faults_aside(spark, odd, scratch):
+    wh, raw = Warehouse(scratch), tables.recorded(spark, odd)
+    got = load_history(spark, wh, raw, STANDARD_ORDER_LOADS, weekly_runs())
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, order_fact(spark, odd).collect()))
+    failures = wh.read(spark, "product_fetch_failures").select("response_id", "reason").collect()
+    assert sorted(failures) == sorted(fetch_failures(raw.responses).select("response_id", "reason").collect())
+    assert wh.read(spark, "feedback_rejects").where("reason IS NULL OR file_name IS NULL").isEmpty()
