@@ -15,6 +15,7 @@ from cartwheel.jobs.orders import FIRST_LOAD, SECOND_LOAD, SECOND_LOAD_MARK, sta
 from cartwheel.jobs.products import STAGED_PRODUCTS_SQL
 from cartwheel.operators.feedback import latest_feedback
 from cartwheel.operators.products import latest_product, stage_products
+from cartwheel.operators.scores import rank_score
 from cartwheel.plans import fact as fact_plan
 from cartwheel.plans import runs
 from cartwheel.plans.fact import ORDER_FACT_FROM_STAGED_SQL
@@ -183,6 +184,24 @@ def customer_ltv_cohorts(spark: SparkSession, folder: str) -> DataFrame:
                           (total.cast("double") / size).alias("spend_per_customer"))
 
 
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's last order day, number of orders and spend, each with a score from 1 to 5 among all customers.
+
+    Orders count in their current state, whatever their status.  The table of
+    customers is stored first, as it is read for each score.
+    """
+    orders = fact_plan.latest_order(standard_history(spark, folder)[0])
+    path = run_folder(spark, "customer_rfm_scores")
+    orders.groupBy("customer_id").agg(
+        F.max(F.to_date("order_date")).alias("last_order_day"), F.count(F.lit(1)).alias("n_orders"),
+        F.coalesce(F.sum(F.col("total_amount").cast("decimal(38,2)")), F.lit(0)).cast("decimal(38,2)").alias("spend"),
+    ).write.parquet(path)
+    customers = spark.read.parquet(path)
+    return customers.select("*", rank_score(customers, "last_order_day").alias("recency_score"),
+                            rank_score(customers, "n_orders").alias("frequency_score"),
+                            rank_score(customers, "spend").alias("spend_score"))
+
+
 def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each product's orders that were returned; an order counts once per product."""
     lines = order_lines_enriched(spark, folder).groupBy("product_id", "order_id").agg(

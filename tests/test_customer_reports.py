@@ -1,10 +1,13 @@
 """Cohort and return reports against plain Python over the fact and its lines."""
 
+import random
+from bisect import bisect_left
 from collections import defaultdict
 
 import pytest
 
 from cartwheel.jobs import fact as jobs
+from cartwheel.operators.scores import rank_score
 
 
 def test_cohorts(spark, sf0001):
@@ -36,3 +39,27 @@ def test_return_rate(spark, sf0001):
            for r in jobs.product_return_rate(spark, sf0001).collect()}
     assert got == {p: (len(o), len(returned[p]), pytest.approx(len(returned[p]) / len(o))) for p, o in orders.items()}
     assert any(returned.values())
+
+
+def scores(values):
+    ordered = sorted(values)
+    return [1 + 5 * bisect_left(ordered, v) // len(ordered) for v in values]
+
+
+def test_scores_equal_a_sorted_list(spark):
+    rng = random.Random(4)
+    for values in ([rng.choice([1, 1, 1, rng.randrange(900)]) for _ in range(1000)], [7] * 20, [3, 1, 2], list(range(10)), []):
+        df = spark.createDataFrame([(v,) for v in values], "v long").repartition(3)
+        got = df.select("v", rank_score(df, "v", buckets=7).alias("score")).collect()
+        assert sorted(map(tuple, got)) == sorted(zip(values, scores(values)))
+
+
+def test_customer_scores(spark, sf0001):
+    orders = defaultdict(list)
+    for r in jobs.order_fact_frame(spark, sf0001).collect():
+        orders[r.customer_id].append((r.order_date.date(), round(100 * (r.total_amount or 0))))
+    want = {c: (max(day for day, _ in o), len(o), sum(cents for _, cents in o)) for c, o in orders.items()}
+    ranks = zip(*[scores(column) for column in zip(*want.values())])
+    got = {r.customer_id: tuple(r)[1:] for r in jobs.customer_rfm_scores(spark, sf0001).collect()}
+    assert {c: (day, n, round(100 * spend), *rest) for c, (day, n, spend, *rest) in got.items()} == {
+        c: (*values, *rank) for (c, values), rank in zip(want.items(), ranks)}
