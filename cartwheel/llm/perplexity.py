@@ -41,77 +41,89 @@ def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.where(before == GAP, GAP, earlier) << 16 | before << 8 | line, starts
 
 
+#: Discount of the sampled restaurants.  At a half, the seatings of n customers at t tables have a closed count.
+HALF = 0.5
+
+
+def log_factorial(n: np.ndarray) -> np.ndarray:
+    """Natural logarithm of ``n!`` by Stirling's series, to about 5e-6."""
+    z = n + 2.0
+    return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - np.log(n + 1.0)
+
+
 class Seating:
-    """Tables of many restaurants, each a share of the customers of one dish in one restaurant.
+    """Numbers of tables in many restaurants, sampled with who sits where summed out.
 
     ``customers[r, w]`` people eat dish ``w`` in restaurant ``r``; ``base`` is
-    the parent's probability of each dish.
+    the parent's probability of each dish.  With a gamma-distributed ``pull``
+    drawn for each restaurant, its dishes no longer depend on each other: dish
+    ``w`` has ``t`` tables with a probability proportional to
+    ``(2 * pull * base[w])**t * (2n - t - 1)! / ((t - 1)! * (n - t)!)``.  One
+    sweep therefore seats all customers anew, however many there are.
     """
 
-    def __init__(self, customers: np.ndarray, base: np.ndarray, discount: float, strength: float, rng: np.random.Generator):
+    def __init__(self, customers: np.ndarray, base: np.ndarray, strength: float, rng: np.random.Generator):
         self.room, self.dish = np.nonzero(customers)
-        self.customers, self.n = customers, customers[self.room, self.dish]
-        self.discount, self.strength, self.rng = discount, strength, rng
-        # Start near the expected number of tables, with sizes drawn at random.
-        served = (strength + discount * (customers > 0).sum(axis=1))[self.room] * base[self.dish]
-        tables = np.minimum(self.n, 1 + served * np.log1p((self.n - 1) / (1 + served))).astype(np.int64)
-        self.owner = np.repeat(np.arange(len(self.n)), tables)
-        share = rng.gamma(1 - discount, size=len(self.owner)) + 1e-12
-        share /= np.bincount(self.owner, share)[self.owner]
-        self.size = 1 + np.floor(share * (self.n - tables)[self.owner]).astype(np.int64)
-        first = np.searchsorted(self.owner, np.arange(len(self.n)))
-        self.size[first] += self.n - np.bincount(self.owner, self.size, len(self.n)).astype(np.int64)
+        self.customers, self.n = customers, customers[self.room, self.dish].astype(np.float64)
+        self.strength, self.rng = strength, rng
+        low, high = np.zeros(len(customers)), strength / HALF + customers.sum(axis=1)
+        for _ in range(50):  # the pull that agrees with the tables it leads to
+            pull = (low + high) / 2
+            more = strength / HALF + self._in_rooms(self._likeliest(pull, base)) > pull
+            low, high = np.where(more, pull, low), np.where(more, high, pull)
+        self.count = np.clip(np.rint(self._likeliest(high, base)), 1, self.n)
+
+    def _in_rooms(self, count: np.ndarray) -> np.ndarray:
+        return np.bincount(self.room, count, len(self.customers))
+
+    def _likeliest(self, pull: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """Number of tables of each dish at which one more is as likely as not."""
+        twice = 2 * pull[self.room] * base[self.dish]
+        half = (2 * self.n - 1 + twice) / 2
+        return twice * self.n / (half + np.sqrt(np.maximum(half**2 - twice * self.n, 0)))
 
     def tables(self) -> np.ndarray:
         found = np.zeros(self.customers.shape)
-        np.add.at(found, (self.room[self.owner], self.dish[self.owner]), 1)
+        found[self.room, self.dish] = self.count
         return found
 
     def sweep(self, base: np.ndarray) -> None:
-        """Gibbs step: in every restaurant one customer of each dish leaves and takes a seat anew."""
-        pairs = np.arange(len(self.n))
-        seats = np.cumsum(self.size)
-        leaves = seats[np.searchsorted(self.owner, pairs, "right") - 1] - self.rng.integers(1, self.n + 1)
-        self.size[np.searchsorted(seats, leaves, "right")] -= 1
-        kept = self.size > 0
-        self.owner, self.size = self.owner[kept], self.size[kept]
-        count = np.bincount(self.owner, minlength=len(pairs))
-        in_room = np.bincount(self.room, count, len(self.customers))
-        new = (self.strength + self.discount * in_room[self.room]) * base[self.dish]
-        old = self.n - 1 - self.discount * count
-        opens = (count == 0) | (self.rng.random(len(pairs)) * (new + old) < new)
-        joins = np.flatnonzero(~opens)
-        pull = np.cumsum(self.size - self.discount)
-        end = np.searchsorted(self.owner, joins, "right")
-        low = np.concatenate(([0.0], pull))[np.searchsorted(self.owner, joins)]
-        at = np.searchsorted(pull, low + self.rng.random(len(joins)) * (pull[end - 1] - low), "right")
-        self.size[np.minimum(at, end - 1)] += 1
-        where = np.searchsorted(self.owner, np.flatnonzero(opens), "right")
-        self.owner = np.insert(self.owner, where, np.flatnonzero(opens))
-        self.size = np.insert(self.size, where, 1)
+        """Gibbs step: draw each restaurant's pull, then each dish's tables by a Poisson proposal that is taken or left."""
+        pull = self.rng.gamma(self.strength / HALF + self._in_rooms(self.count))
+        middle = self._likeliest(pull, base)
+        new = 1.0 + self.rng.poisson(middle)
+        fits = new <= self.n
+        new = np.where(fits, new, self.count)
+
+        def weight(count: np.ndarray) -> np.ndarray:
+            return ((count - 1) * np.log(2 * pull[self.room] * base[self.dish] / middle)
+                    + log_factorial(2 * self.n - count - 1) - log_factorial(self.n - count))
+
+        taken = fits & (np.log(self.rng.random(len(new))) < weight(new) - weight(self.count))
+        self.count = np.where(taken, new, self.count)
 
     def predictive(self, base: np.ndarray) -> np.ndarray:
         """Probability of each dish for the next customer of each restaurant."""
         tables, total = self.tables(), self.customers.sum(axis=1, keepdims=True) + self.strength
-        fresh = (self.strength + self.discount * tables.sum(axis=1, keepdims=True)) / total
-        return (self.customers - self.discount * tables) / total + fresh * base
+        fresh = (self.strength + HALF * tables.sum(axis=1, keepdims=True)) / total
+        return (self.customers - HALF * tables) / total + fresh * base
 
 
-def sample_contexts(customers: np.ndarray, root: np.ndarray, discount: float, strength: float, samples: int,
-                    sweeps: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def sample_contexts(customers: np.ndarray, root: np.ndarray, strength: float, samples: int, sweeps: int,
+                    seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Predictive probabilities of restaurants and of their parent, averaged over ``samples`` seatings.
 
     The parent's customers are its children's tables, and its own new dishes
     come from ``root``.
     """
     rng = np.random.default_rng(seed)
-    parent = Seating((customers > 0).sum(axis=0, keepdims=True), root, discount, strength, rng).predictive(root)[0]
-    rooms = Seating(customers, parent, discount, strength, rng)
+    parent = Seating((customers > 0).sum(axis=0, keepdims=True), root, strength, rng).predictive(root)[0]
+    rooms = Seating(customers, parent, strength, rng)
     total, above = np.zeros(customers.shape), np.zeros(len(root))
     for _ in range(samples):
         for _ in range(sweeps):
             rooms.sweep(parent)
-        upper = Seating(rooms.tables().sum(axis=0, keepdims=True).astype(np.int64), root, discount, strength, rng)
+        upper = Seating(rooms.tables().sum(axis=0, keepdims=True).astype(np.int64), root, strength, rng)
         for _ in range(sweeps):
             upper.sweep(root)
         parent = upper.predictive(root)[0]
@@ -292,14 +304,14 @@ def fit(docs: DataFrame, text: str = "text", strength: float = 1.0, samples: int
     for byte, n in grams.groupBy("byte").agg(F.count_distinct("near")).collect():
         root[0, byte] = n
     uniform = np.full(256, 1 / 256)
-    any_byte = Seating(root, uniform, 0.5, strength, np.random.default_rng(0)).predictive(uniform)[0]
+    any_byte = Seating(root, uniform, strength, np.random.default_rng(0)).predictive(uniform)[0]
 
     def sample(group: pd.DataFrame) -> pd.DataFrame:
         far, room = np.unique(group["far"], return_inverse=True)
         customers = np.zeros((len(far), 256), np.int64)
         customers[room, group["byte"]] = group["n"]
         near = int(group["near"].iloc[0])
-        each, above = sample_contexts(customers, any_byte, 0.5, strength, samples, sweeps, seed=near)
+        each, above = sample_contexts(customers, any_byte, strength, samples, sweeps, seed=near)
         return pd.DataFrame({"far": [*far, -1], "near": near, "p": [row.tobytes() for row in (*each, above)]})
 
     spelling = np.tile(any_byte, (256, 256, 1))
@@ -316,12 +328,11 @@ def fit(docs: DataFrame, text: str = "text", strength: float = 1.0, samples: int
         base, context = given.value, int(group["context"].iloc[0])
         customers = np.zeros((1, len(base)), np.int64)
         customers[0, group["dish"]] = group["n"]
-        ones, twos = (group["n"] == 1).sum(), (group["n"] == 2).sum()
-        rooms = Seating(customers, base, min(0.95, max(0.05, ones / max(1, ones + 2 * twos))), strength,
-                        np.random.default_rng(context))
+        rooms = Seating(customers, base, strength, np.random.default_rng(context))
         total = np.zeros(len(base))
         for _ in range(samples):
-            rooms.sweep(base)
+            for _ in range(sweeps):
+                rooms.sweep(base)
             total += rooms.predictive(base)[0]
         return pd.DataFrame({"context": context, "shift": [np.log10(total / samples / base).astype(np.float32).tobytes()]})
 
