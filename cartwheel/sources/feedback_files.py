@@ -205,15 +205,16 @@ def corrupt_feedback(objects: DataFrame, extra: list[str] | None = None) -> Data
     return corrupt_records(checked_records(objects), extra)
 
 
-def read_objects(spark, path: str, glob: str = "*") -> DataFrame:
+def read_objects(spark, path: str, glob: str = "*", reader=None) -> DataFrame:
     """Feedback files on storage as object rows, one row per file.
 
     ``wholetext`` keeps each file in one row so quoted line breaks stay
     inside their record; the file's path, name and modification time come
     from Spark's ``_metadata`` column.  The result has the same columns as
-    the recorded object table and feeds the same parser.
+    the recorded object table and feeds the same parser.  ``reader`` may be a
+    stream reader with its own options.
     """
-    files = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
+    files = ((reader or spark.read).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
              .text(path, wholetext=True))
     return files.select(
         F.col("_metadata.file_path").alias("object_key"),

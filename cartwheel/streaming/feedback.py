@@ -1,7 +1,7 @@
 """Feedback object streams: a de-duplicating load and daily rating aggregates.
 
-Objects (one CSV file per row) arrive as files of object rows, in upload
-order.  Parsing and cleaning reuse the batch functions, which are pure
+Objects (one CSV file per row) arrive in upload order, either as the stored
+CSV files themselves or as files of object rows.  Parsing and cleaning reuse the batch functions, which are pure
 column expressions and therefore run unchanged on a streaming DataFrame.
 """
 
@@ -15,7 +15,7 @@ from cartwheel.functions.feedback import parse_feedback_date, rating_is_valid
 from cartwheel.operators.dedupe import first_per_key
 from cartwheel.operators.feedback import clean_feedback
 from cartwheel.schemas import FEEDBACK_OBJECTS
-from cartwheel.sources.feedback_files import dated_objects, parse_feedback
+from cartwheel.sources.feedback_files import dated_objects, parse_feedback, read_objects
 
 LATE_DAYS = 3
 
@@ -27,6 +27,17 @@ def object_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     return dated_objects(raw)
 
 
+def stored_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """The correctly named CSV files below ``folder`` as a stream of objects, oldest first.
+
+    Each file is read once, whenever it turns up.  By default the source would
+    pass over a file whose time lies a week or more before the newest one seen,
+    such as one that a late copy kept the time of; here age never matters.
+    """
+    arriving = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", "36500d")
+    return dated_objects(read_objects(spark, folder, "feedback_*.csv", reader=arriving))
+
+
 FIRST_FIELDS = ["uploaded_at", "object_key", "row_no", "customer_id", "feedback_text", "rating",
                 "feedback_date", "filename", "file_date"]
 
@@ -57,8 +68,12 @@ def first_feedback_sink(kept_path: str):
 def run_feedback_stream_load(spark: SparkSession, source: str, out_root: str,
                              checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """Load every available object once, resuming from ``checkpoint``."""
-    records = parse_feedback(object_stream(spark, source, max_files_per_trigger),
-                             extra=["file_date", "uploaded_at"])
+    load_object_stream(object_stream(spark, source, max_files_per_trigger), out_root, checkpoint)
+
+
+def load_object_stream(objects: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Load what has arrived in a stream of dated objects, resuming from ``checkpoint``."""
+    records = parse_feedback(objects, extra=["file_date", "uploaded_at"])
     query = (first_rows(records).writeStream.outputMode("update")
              .foreachBatch(first_feedback_sink(f"{out_root}/kept"))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
