@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.session import read_if_written
 from cartwheel.functions.feedback import parse_feedback_date, rating_is_valid
-from cartwheel.operators.dedupe import first_per_key
 from cartwheel.operators.feedback import clean_feedback
 from cartwheel.schemas import FEEDBACK_OBJECTS
+from cartwheel.sinks.stream_table import StreamTable
 from cartwheel.sources.feedback_files import dated_objects, parse_feedback, read_objects
 
 LATE_DAYS = 3
@@ -59,9 +59,7 @@ def first_feedback_sink(kept_path: str):
     write them under the batch id (a replayed batch overwrites its own rows)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = clean_feedback(batch.withColumn("part_dt", F.col("file_date")))
-        (rows.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(kept_path))
+        StreamTable(batch.sparkSession, kept_path, "order_id").write(rows, batch_id)
     return sink
 
 
@@ -82,9 +80,7 @@ def load_object_stream(objects: DataFrame, out_root: str, checkpoint: str) -> No
 
 def stream_loaded_feedback(spark: SparkSession, out_root: str) -> DataFrame:
     """The stream-loaded feedback table: the newest batch's row per order_id."""
-    kept = spark.read.parquet(f"{out_root}/kept")
-    latest = first_per_key(kept, ["order_id"], [F.col("batch_id").desc()])
-    return latest.select(
+    return StreamTable(spark, f"{out_root}/kept", "order_id").current().select(
         "order_id", "customer_id", "feedback_text", "rating", "feedback_date", "filename", "part_dt")
 
 

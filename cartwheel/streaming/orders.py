@@ -7,7 +7,8 @@ state store, so a late row with an older ``last_updated`` never replaces a
 newer version.  Each micro-batch's updated orders are upserted into the
 current-orders table through ``foreachBatch``: rows are written under their
 batch id (a replayed batch overwrites its own output), and the current
-table is the newest batch's row per order.  The same sink records per-batch
+table is the newest batch's row per order; merges from time to time keep a
+batch from reading all earlier ones.  The same sink records per-batch
 status count deltas (+1 for the new status, -1 for the status the order
 left), so status counts follow every version change and a restart neither
 loses nor double-counts a change.
@@ -15,12 +16,13 @@ loses nor double-counts a change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.session import read_if_written
 from cartwheel.functions.orders import parse_order_ts, standard_status
 from cartwheel.schemas import OMS_ORDERS
+from cartwheel.sinks.partitions import replace_partitions
+from cartwheel.sinks.stream_table import StreamTable
 
 VERSION_FIELDS = ["last_updated", "status", "total_amount", "order_date", "customer_id"]
 CURRENT_COLUMNS = ["order_id", "customer_id", "order_date", "total_amount", "status", "last_updated"]
@@ -35,47 +37,25 @@ def current_version_updates(changes: DataFrame) -> DataFrame:
     return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS])
 
 
-def current_table(spark: SparkSession, updates_path: str, before_batch: int | None = None,
-                  keys: DataFrame | None = None) -> DataFrame | None:
-    """Current orders: the newest batch's row per order_id.
-
-    ``keys`` restricts the lookup to some orders before the window runs, so a
-    micro-batch ranks only the history of the orders it changed.
-    """
-    updates = read_if_written(spark, updates_path)
-    if updates is None:
-        return None
-    if before_batch is not None:
-        updates = updates.where(F.col("batch_id") < before_batch)
-    if keys is not None:
-        updates = updates.join(keys, "order_id", "left_semi")
-    w = Window.partitionBy("order_id").orderBy(F.col("batch_id").desc())
-    return (updates.withColumn("__rn", F.row_number().over(w)).where("__rn = 1")
-            .select(*CURRENT_COLUMNS))
+def current_table(spark: SparkSession, updates_path: str) -> DataFrame | None:
+    """Current orders: the newest batch's row per order_id, None if no batch ran yet."""
+    current = StreamTable(spark, updates_path, "order_id").current()
+    return None if current is None else current.select(*CURRENT_COLUMNS)
 
 
 def upsert_batch(updates_path: str, deltas_path: str):
     """``foreachBatch`` sink: upsert changed orders and record status deltas."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*CURRENT_COLUMNS).withColumn("batch_id", F.lit(batch_id)).persist()
-        previous = current_table(spark, updates_path, before_batch=batch_id,
-                                 keys=changed.select("order_id"))
-        new_status = changed.select("order_id", standard_status(F.col("status")).alias("status"),
-                                    F.lit(1).alias("delta"))
-        parts = [new_status]
+        table = StreamTable(batch.sparkSession, updates_path, "order_id")
+        changed = batch.select(*CURRENT_COLUMNS).persist()
+        deltas = changed.select(standard_status(F.col("status")).alias("status"), F.lit(1).alias("delta"))
+        previous = table.current(before_batch=batch_id, keys=changed.select("order_id"))
         if previous is not None:
-            parts.append(previous.select("order_id", standard_status(F.col("status")).alias("status"),
-                                     F.lit(-1).alias("delta")))
-        deltas = parts[0]
-        for p in parts[1:]:
-            deltas = deltas.unionByName(p)
-        (deltas.groupBy("status").agg(F.sum("delta").alias("delta"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(deltas_path))
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(updates_path))
+            deltas = deltas.unionByName(previous.select(standard_status(F.col("status")).alias("status"),
+                                                        F.lit(-1).alias("delta")))
+        replace_partitions(deltas.groupBy("status").agg(F.sum("delta").alias("delta"))
+                           .withColumn("batch_id", F.lit(batch_id)), deltas_path, ["batch_id"])
+        table.write(changed, batch_id)
         changed.unpersist()
     return sink
 
