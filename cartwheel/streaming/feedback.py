@@ -27,14 +27,17 @@ def object_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     return dated_objects(raw)
 
 
-def stored_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 100) -> DataFrame:
+def stored_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The correctly named CSV files below ``folder`` as a stream of objects, oldest first.
 
+    Daily files are small and each batch has fixed costs, so a batch takes
+    files of up to 1 GB together, unless ``max_files_per_trigger`` is given.
     Each file is read once, whenever it turns up.  By default the source would
     pass over a file whose time lies a week or more before the newest one seen,
     such as one that a late copy kept the time of; here age never matters.
     """
-    arriving = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", "36500d")
+    most = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", 1 << 30)
+    arriving = spark.readStream.option(*most).option("maxFileAge", "36500d")
     return dated_objects(read_objects(spark, folder, "feedback_*.csv", reader=arriving))
 
 

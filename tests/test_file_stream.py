@@ -38,3 +38,11 @@ def test_late_files_are_loaded_at_the_next_trigger(spark, tmp_path):
     assert later.keys() == {1, 2, 3, 4}
     assert later[4][1] == later[3][1] == "feedback_2024_01_01.csv" and later[1] == first[1]
     assert load(spark, tmp_path) == later
+
+
+def test_many_small_files_are_loaded_together(spark, tmp_path):
+    for n in range(130):
+        arrive(tmp_path / "in", f"shop{n}/feedback_2024_01_02.csv", f"{HEADER}{n},7,fine,4,2024-01-01\n", 1_700_000_000 + n)
+    load_object_stream(stored_file_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert stream_loaded_feedback(spark, str(tmp_path / "out")).count() == 130
+    assert len([name for name in os.listdir(tmp_path / "checkpoint/commits") if name.isdigit()]) == 1
