@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.feedback import RATING_MAX, RATING_MIN, rating_is_valid
+from cartwheel.session import run_folder
 
 
 def held_out(keys: list[str], share: float) -> Column:
@@ -51,12 +52,16 @@ def score(model: PipelineModel, records: DataFrame) -> DataFrame:
 def train_and_score(records: DataFrame, keys: list[str], test_share: float = 0.2) -> DataFrame:
     """Train on rated records outside the held-out share and score every record.
 
-    ``split`` is 'train', 'test' (held out, rated) or 'unrated'.
+    ``split`` is 'train', 'test' (held out, rated) or 'unrated'.  The marked
+    records are stored first, since training reads them several times.
     """
     rated = rating_is_valid(F.col("rating"))
     marked = records.withColumn(
         "split", F.when(~F.coalesce(rated, F.lit(False)), F.lit("unrated"))
         .when(held_out(keys, test_share), F.lit("test")).otherwise(F.lit("train")))
+    path = run_folder(records.sparkSession, "rating_records")
+    marked.write.parquet(path)
+    marked = records.sparkSession.read.schema(marked.schema).parquet(path)
     model = fit_rating_model(marked.where(F.col("split") == "train"))
     return score(model, marked)
 

@@ -30,3 +30,15 @@ def test_held_out_error_beats_mean(spark):
     assert model_mae < 0.5 * base_mae
     assert scored.where("split = 'unrated'").count() > 0
     assert scored.where("predicted_rating IS NULL").count() == 0
+
+
+def test_records_are_computed_once(spark):
+    records, computed = made_up(spark, 300), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    scored = train_and_score(records.mapInPandas(count, records.schema), ["object_key", "row_no"])
+    assert scored.count() == 300 and computed.value == 300
