@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.session import write_plain
+
 _QUOTED = r'"(?:[^"]++|"")*+"[^,]*+'
 _FIELD = rf'(?:{_QUOTED}|[^",][^,]*+|)'
 # What can be read of a line from a record's start, and from inside a quoted field.
@@ -125,7 +127,7 @@ def cut_records(spark: SparkSession, path: str, target: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)], schema=kind)
 
-        lines.mapInArrow(cut, "record_no long, block long, is_whole boolean, raw string").write.parquet(target)
+        write_plain(lines.mapInArrow(cut, "record_no long, block long, is_whole boolean, raw string"), target)
     pieces = spark.read.schema("record_no long, block long, is_whole boolean, raw string").parquet(target)
     # Only records that cross a block's end are in pieces: at most two pieces for each block.
     joined = (pieces.where("NOT is_whole").groupBy("record_no")

@@ -54,6 +54,13 @@ def test_records_equal_those_of_python_at_any_block_size(spark, scratch, blocks)
     assert len(want) > 120
 
 
+def test_stored_records_take_the_room_of_their_text(spark, scratch):
+    text = "order_id,feedback_text\n" + "1,the same words each time\n" * 20_000
+    folder = os.path.join(scratch, "records")
+    cut_records(spark, stored(scratch, text), folder)
+    assert sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder)) > len(text)
+
+
 def test_import_keeps_the_first_record_of_each_order(spark, scratch, blocks):
     # Made up for the test: an order with two records, records without id and one with a field too many.
     text = ('rating,order_id,feedback_text,customer_id\n9,1,"first,\nnot this: 5,1,x,2\n",10\n4,1,second,10\n'
