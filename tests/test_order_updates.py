@@ -95,3 +95,8 @@ def test_fact_changes_between_refreshes(spark, sf0001):
     rows = fact_jobs.order_fact_changes(spark, sf0001).collect()
     assert {r.change for r in rows} == {"added", "changed"}
     assert len({r.order_id for r in rows}) == len(rows)
+
+
+def test_both_facts_are_read_from_stored_rows(spark, sf0001):
+    files = fact_jobs.order_fact_changes(spark, sf0001).inputFiles()
+    assert files and not [f for f in files if sf0001 in f]
