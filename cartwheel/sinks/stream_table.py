@@ -43,7 +43,8 @@ class StreamTable:
         added = changes.count()
         if added and added >= (self._merged(upto).count() if upto >= 0 else 0):
             merged = self.current(batch_id + 1).withColumn("bucket", self._bucket())
-            replace_partitions(merged.hint("rebalance", "bucket"), f"{self.path}-merged/upto={batch_id}", ["bucket"])
+            # One task writes a whole bucket.  A hint would not do: streams with state run without adaptive execution.
+            replace_partitions(merged.repartition(self.buckets, "bucket"), f"{self.path}-merged/upto={batch_id}", ["bucket"])
             # Only a merge that is listed here was written in full.
             replace_partitions(self.spark.range(1).select(F.lit(batch_id).alias("batch"), F.lit(batch_id).alias("upto")),
                                f"{self.path}-merges", ["upto"])
@@ -69,6 +70,10 @@ class StreamTable:
             rows = rows.join(keys.select(self.key), self.key, "left_semi")
         return first_per_key(rows, [self.key], [F.col("batch_id").desc()])
 
+    def written(self, batch_id: int) -> DataFrame | None:
+        """The rows that a batch has stored; None if no batch has stored any."""
+        return self._changes(batch_id - 1, batch_id + 1)
+
     def merged_upto(self, before_batch: int | None = None) -> int:
         """Last batch in the newest merge from before ``before_batch``, -1 if there is none."""
         merges = read_if_written(self.spark, f"{self.path}-merges")

@@ -42,3 +42,14 @@ def test_an_unfinished_merge_is_not_read(spark, tmp_path):
     assert table.merged_upto() == 0 and as_dict(table.current()) == {1: "a", 2: "b"}
     table.write(spark.createDataFrame([(2, "c"), (3, "d")], "id long, value string"), 1)
     assert table.merged_upto() == 1 and as_dict(table.current()) == {1: "a", 2: "c", 3: "d"}
+
+
+def test_a_merge_writes_each_bucket_once_without_adaptive_execution(spark, tmp_path):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        StreamTable(spark, str(tmp_path / "table"), "id", buckets=3).write(spark.range(1000), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    buckets = list((tmp_path / "table-merged" / "upto=0").glob("bucket=*"))
+    assert len(buckets) == 3 and all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
