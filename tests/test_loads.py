@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwheel.jobs import loads as jobs
 from cartwheel.jobs.fact import STANDARD_ORDER_LOADS, order_fact
 from cartwheel.jobs.feedback import weekly_runs
-from cartwheel.plans.loads import EmptyInput, Warehouse, orders_batch, run_orders_load
+from cartwheel.plans.loads import EmptyInput, Warehouse, orders_batch, run_orders_load, write_feedback
 from cartwheel.plans.runs import backfill, daily_sales_load, load_history
 from cartwheel.sinks.partitions import append_partitions, overwrite_table, replace_partitions
 from cartwheel.sinks.state import (
@@ -190,3 +190,17 @@ def test_history_load_stores_the_fact_and_puts_faults_aside(spark, odd, scratch)
     failures = wh.read(spark, "product_fetch_failures").select("response_id", "reason").collect()
     assert sorted(failures) == sorted(fetch_failures(raw.responses).select("response_id", "reason").collect())
     assert wh.read(spark, "feedback_rejects").where("reason IS NULL OR file_name IS NULL").isEmpty()
+
+
+def test_corrupt_records_of_many_tasks_share_a_file_per_load(spark, scratch):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    text = "order_id,customer_id,feedback_text,rating,feedback_date\n1,2,good,5,2024-01-01\nbroken\n"  # corrupted for the test
+    rows = [(f"{i}/{d}", f"{i}.csv", text, d, d) for i in range(8) for d in days]
+    objects = spark.createDataFrame(rows, "object_key string, file_name string, content string, file_date date, part_dt date")
+    wh = Warehouse(scratch)
+    write_feedback(wh, objects.repartition(8))
+    rejects = spark.read.parquet(wh.path("feedback_rejects"))
+    assert rejects.count() == 16 and rejects.select("object_key").distinct().count() == 16
+    for day in days:
+        names = os.listdir(os.path.join(wh.path("feedback_rejects"), f"part_dt={day}"))
+        assert len([n for n in names if n.endswith(".parquet")]) == 1
