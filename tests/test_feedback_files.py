@@ -148,3 +148,14 @@ def test_window_glob_reads_only_window_files(spark, scratch):
     assert glob == "feedback_{2024_01_08,2024_01_09,2024_01_10}.csv"
     names = sorted(r.file_name for r in read_objects(spark, scratch, glob).collect())
     assert names == ["feedback_2024_01_08.csv", "feedback_2024_01_09.csv", "feedback_2024_01_10.csv"]
+
+
+def test_a_record_does_not_carry_its_file(spark):
+    files = [("empty", ""), ("header", "order_id\n"), ("two", "order_id,rating\n1,2\n\n3,4")]  # made up
+    objects = spark.createDataFrame([(k, "feedback_2024_01_05.csv", None, text) for k, text in files], OBJ_SCHEMA)
+    records = split_records(objects)
+    assert sorted((r.object_key, r.row_no, r.header, r.fields) for r in records.collect()) == [
+        ("two", 1, ["order_id", "rating"], ["1", "2"]), ("two", 2, ["order_id", "rating"], ["3", "4"])]
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    carried = re.search(r"Generate posexplode\(records#\d+\), \[(.*?)\]", plan).group(1)
+    assert "header#" in carried and "records#" not in carried
